@@ -35,20 +35,19 @@ def current_orders(orders: DataFrame) -> DataFrame:
 
 
 def once_per_event(events: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``event_id`` projected to ``columns``.
+    """One row per ``event_id``, taken from its first delivery, projected to ``columns``.
 
-    Deliveries of one event agree on every column but ``received_ts``, so
-    any copy is the event; only the requested columns are shuffled.
+    Rows equal in event id and receive time are exact copies, so the first
+    delivery is well defined; only the requested columns are shuffled.
     """
-    keep = ["event_id", *[c for c in columns if c != "event_id"]]
-    return events.select(*keep).dropDuplicates(["event_id"])
+    keep = [c for c in columns if c != "event_id"]
+    first = F.min_by(F.struct(*keep), F.col("received_ts")).alias("_d")
+    return events.groupBy("event_id").agg(first).select("event_id", *[F.col(f"_d.{c}").alias(c) for c in keep])
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` with all columns and the earliest ``received_ts``."""
-    cols = [c for c in USER_EVENTS.fieldNames() if c not in ("event_id", "received_ts")]
-    agg = [F.first(c).alias(c) for c in cols] + [F.min("received_ts").alias("received_ts")]
-    return events.groupBy("event_id").agg(*agg).select(*USER_EVENTS.fieldNames())
+    """One row per ``event_id``: its first delivery, all columns, earliest ``received_ts``."""
+    return once_per_event(events, *USER_EVENTS.fieldNames()).select(*USER_EVENTS.fieldNames())
 
 
 def exposures(assignments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MICROS_PER_DAY, micros_between, ratio, status_is, type_is
-from shoplens.operators.cleaning import current_orders
+from shoplens.operators.cleaning import current_orders, once_per_event
 
 
 def distinct_users_by(df: DataFrame, keys: list[str], flags: dict[str, Column], active: str | None = None) -> DataFrame:
@@ -208,7 +208,7 @@ def daily_kpis(
 
     Events are taken once per event id and orders at their current version.
     """
-    once = events.select("event_id", "user_id", "event_date", "event_type").dropDuplicates(["event_id"])
+    once = once_per_event(events, "user_id", "event_date", "event_type")
     activity = distinct_users_by(
         once.withColumnRenamed("event_date", "day"),
         ["day"],
@@ -338,7 +338,8 @@ FROM j GROUP BY day
 """
 
 DAILY_KPI_TABLE_SQL = """
-WITH ev AS (SELECT DISTINCT ON (event_id) event_id, user_id, event_date, event_type FROM user_events),
+WITH ev AS (SELECT DISTINCT ON (event_id) event_id, user_id, event_date, event_type FROM user_events
+            ORDER BY event_id, received_ts),
 cur AS (
   SELECT * FROM shop_orders
   QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1

@@ -17,7 +17,7 @@ from shoplens.functions.sequencing import with_neighbor, with_running_sum, with_
 from shoplens.operators.cleaning import once_per_event
 
 ORDER_KEY = ("order_id", "updated_at")
-EVENT_KEY = ("event_id",)
+EVENT_KEY = ("event_id", "received_ts")
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def first_purchase_event(events: DataFrame, purchase: str = "purchase") -> DataF
     return (
         events.where(type_is(purchase))
         .groupBy("user_id")
-        .agg(F.min_by(F.struct(*cols), F.struct("event_date", "event_id")).alias("r"))
+        .agg(F.min_by(F.struct(*cols), F.struct("event_date", "event_id", "received_ts")).alias("r"))
         .select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
 
@@ -128,7 +128,7 @@ def event_transition_counts(events: DataFrame) -> DataFrame:
 def time_to_first_purchase(events: DataFrame, purchase: str = "purchase") -> DataFrame:
     """Seconds from each purchaser's first event to their first purchase, and events before it."""
     known = events.where(F.col("user_id").isNotNull())
-    order_key = F.struct("event_ts", "event_id")
+    order_key = F.struct("event_ts", "event_id", "received_ts")
     firsts = known.groupBy("user_id").agg(
         F.min_by(F.struct("event_ts", "traffic_source"), order_key).alias("first"),
         F.min(F.when(type_is(purchase), F.col("event_ts"))).alias("first_purchase_ts"),
@@ -198,7 +198,7 @@ FROM shop_orders
 FIRST_PURCHASE_EVENT_SQL = """
 SELECT user_id, event_id, event_date, traffic_source FROM user_events
 WHERE event_type = 'purchase'
-QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_date, event_id) = 1
+QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_date, event_id, received_ts) = 1
 """
 
 EVENT_GAPS_SQL = """
@@ -207,7 +207,7 @@ SELECT user_id, event_id, event_type, event_date, last_event_date,
 FROM (
   SELECT user_id, event_id, event_type, event_date,
          LAG(event_date) OVER w AS last_event_date, LAG(event_type) OVER w AS last_event_type
-  FROM user_events WINDOW w AS (PARTITION BY user_id ORDER BY event_date, event_id)
+  FROM user_events WINDOW w AS (PARTITION BY user_id ORDER BY event_date, event_id, received_ts)
 )
 """
 
@@ -217,14 +217,14 @@ SELECT user_id, event_id, event_type, event_date, next_event_type, next_event_da
 FROM (
   SELECT user_id, event_id, event_type, event_date,
          LEAD(event_type) OVER w AS next_event_type, LEAD(event_date) OVER w AS next_event_date
-  FROM user_events WINDOW w AS (PARTITION BY user_id ORDER BY event_date, event_id)
+  FROM user_events WINDOW w AS (PARTITION BY user_id ORDER BY event_date, event_id, received_ts)
 )
 """
 
 EVENT_TRANSITION_COUNTS_SQL = """
 WITH e AS (
   SELECT DISTINCT ON (event_id) event_id, user_id, event_ts, event_type
-  FROM user_events WHERE user_id IS NOT NULL
+  FROM user_events WHERE user_id IS NOT NULL ORDER BY event_id, received_ts
 ), t AS (
   SELECT event_type AS from_type,
          LEAD(event_type) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS to_type
@@ -240,7 +240,7 @@ FROM c
 TIME_TO_FIRST_PURCHASE_SQL = """
 WITH e AS (SELECT * FROM user_events WHERE user_id IS NOT NULL),
 f AS (SELECT user_id, event_ts AS first_event_ts, traffic_source AS first_source FROM e
-      QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_ts, event_id) = 1),
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_ts, event_id, received_ts) = 1),
 p AS (SELECT user_id, MIN(event_ts) AS first_purchase_ts FROM e WHERE event_type = 'purchase' GROUP BY user_id)
 SELECT p.user_id, f.first_event_ts, p.first_purchase_ts,
        CAST(trunc(epoch_us(p.first_purchase_ts) - epoch_us(f.first_event_ts)) // 1000000 AS BIGINT)
