@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.schemas import AB_ASSIGNMENTS, SHOP_ORDERS, USER_EVENTS
+from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
+
+ORDER_COLUMNS = tuple(SHOP_ORDERS.fieldNames())
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -69,10 +71,24 @@ def exposures(assignments: DataFrame) -> DataFrame:
     )
 
 
+def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert order versions: per ``order_id`` keep the version with the greatest ``updated_at``.
+
+    A batch row replaces the stored row when its ``updated_at`` is not
+    earlier; orders missing from the batch keep their stored row. Applying
+    the same batch twice gives the same table.
+    """
+    cols = list(ORDER_COLUMNS)
+    tagged = stored.select(*cols, F.lit(0).alias("_from_batch")).unionByName(
+        batch.select(*cols, F.lit(1).alias("_from_batch"))
+    )
+    rest = [c for c in cols if c != "order_id"]
+    latest = F.max_by(F.struct(*rest), F.struct("updated_at", "_from_batch")).alias("v")
+    return tagged.groupBy("order_id").agg(latest).select("order_id", *[F.col(f"v.{c}").alias(c) for c in rest])
+
+
 def clean_exposures(assignments: DataFrame) -> DataFrame:
     """Exposures of users logged in a single variant only."""
     return exposures(assignments).where(~F.col("conflict")).drop("conflict")
 
 
-ORDER_COLUMNS = tuple(SHOP_ORDERS.fieldNames())
-ASSIGNMENT_COLUMNS = tuple(AB_ASSIGNMENTS.fieldNames())

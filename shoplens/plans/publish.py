@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, customers, engagement
-from shoplens.session import work_dir
+from shoplens.session import shared_dir, work_dir
 from shoplens.sources import tables
 from shoplens.sources.loaders import conform, read_raw
 from shoplens.sources.schemas import APP_USERS, SHOP_ORDERS, USER_EVENTS
@@ -53,6 +53,21 @@ def load_events(spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "pa
     return read_table_at(spark, f"{out_dir}/events", USER_EVENTS.fieldNames())
 
 
+def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of order versions into the current-orders table at ``table_path``, in place.
+
+    The merged result is checkpointed to the session's shared checkpoint
+    folder first, which cuts its lineage to the files it replaces; the
+    table is then overwritten from the checkpoint. Reapplying the same batch
+    leaves the table unchanged.
+    """
+    shared_dir(spark)
+    stored = read_table_at(spark, table_path, SHOP_ORDERS.fieldNames())
+    merged = cleaning.merge_versions(stored, batch).checkpoint(eager=True)
+    write_table(merged, table_path)
+    return read_table_at(spark, table_path, SHOP_ORDERS.fieldNames())
+
+
 def run_load_app_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return load_users(spark, tables.table_path(tables_dir, "app_users"), _out(spark, "load_app_users", out_dir))
 
