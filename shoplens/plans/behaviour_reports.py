@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import experiments, sessions
+from shoplens.operators import experiments, models, sessions
 from shoplens.sources import tables
 
 
@@ -30,3 +30,20 @@ def run_bootstrap_ab_intervals(spark: SparkSession, tables_dir: str, control: st
     return experiments.bootstrap_ab_intervals(
         tables.ab_assignments(spark, tables_dir), tables.ab_conversions(spark, tables_dir), control
     )
+
+
+def run_rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return models.rfm_kmeans_segments(tables.shop_orders(spark, tables_dir), k)
+
+
+def run_churn_propensity(spark: SparkSession, tables_dir: str, horizon_days: int = 30) -> DataFrame:
+    return models.churn_propensity(tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir), horizon_days)
+
+
+def run_repeat_purchase_propensity(spark: SparkSession, tables_dir: str, window_days: int = 60) -> DataFrame:
+    return models.repeat_purchase_propensity(
+        tables.shop_orders(spark, tables_dir),
+        tables.user_events(spark, tables_dir),
+        tables.app_users(spark, tables_dir),
+        window_days,
+    )
