@@ -68,10 +68,40 @@ def running_spend_per_order(orders: DataFrame) -> DataFrame:
     return out.select("order_id", "user_id", "order_date", "amount", "spend_to_date")
 
 
+def _amount_band(amount: str) -> F.Column:
+    """A band number that grows with the amount: eight bands per doubling, sign kept, 0 for zero."""
+    a = F.col(amount).cast("double")
+    mag = F.lit(1000) + F.floor(F.log2(F.abs(a)) * F.lit(8))
+    return F.when(a > 0, mag).when(a < 0, -mag).when(a == 0, F.lit(0)).cast("long")
+
+
 def order_amount_rank(orders: DataFrame) -> DataFrame:
-    """Rank of each order row within its user by amount, highest first; ties share, gaps follow."""
-    w = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("amount"))
-    return orders.select("order_id", "user_id", "amount", F.rank().over(w).cast("long").alias("amount_rank"))
+    """Rank of each order row within its user by amount, highest first; ties share, gaps follow.
+
+    The rank is 1 + the rows of the user with a strictly greater amount. The
+    window runs per (user, amount band), and the rows in the user's higher
+    bands come from a per-band summary, so a user with very many orders is
+    ranked by many tasks. Null amounts share the rank after every non-null one.
+    """
+    banded = orders.select("order_id", "user_id", "amount").withColumn("_band", _amount_band("amount"))
+    per_band = banded.where(F.col("_band").isNotNull()).groupBy("user_id", "_band").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("user_id").orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_band.select(
+        F.col("user_id").alias("_u"),
+        F.col("_band").alias("_b"),
+        F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"),
+    )
+    priced = per_band.groupBy(F.col("user_id").alias("_u")).agg(F.sum("_n").alias("_priced"))
+    in_band = F.rank().over(Window.partitionBy("user_id", "_band").orderBy(F.desc("amount")))
+    ranked = banded.withColumn("_in_band", in_band)
+    with_offsets = ranked.join(
+        offsets, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_band") == F.col("_b")), "left"
+    ).drop("_u", "_b")
+    with_priced = with_offsets.join(priced, F.col("user_id").eqNullSafe(F.col("_u")), "left").drop("_u")
+    rank = F.when(F.col("amount").isNull(), F.coalesce("_priced", F.lit(0)) + 1).otherwise(
+        F.col("_above") + F.col("_in_band")
+    )
+    return with_priced.select("order_id", "user_id", "amount", rank.cast("long").alias("amount_rank"))
 
 
 def first_purchase_event(events: DataFrame, purchase: str = "purchase") -> DataFrame:

@@ -169,3 +169,14 @@ def test_repartitioning_input_changes_nothing(shop):
     a = rows(sequences.event_gaps(events), "event_id", "time_gap")
     b = rows(sequences.event_gaps(events.repartition(7)), "event_id", "time_gap")
     assert a == b
+
+
+def test_amount_rank_ties_leave_gaps_and_nulls_rank_last(spark):
+    from shoplens.sources.schemas import SHOP_ORDERS
+    import datetime as dt
+
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    amounts = [Decimal("5.00"), Decimal("5.00"), Decimal("3.00"), None, Decimal("-2.00"), Decimal("0.00"), Decimal("700.00")]
+    data = [(i, 1, day, a, "completed", at) for i, a in enumerate(amounts)] + [(99, None, day, Decimal("1.00"), "x", at)]
+    got = dict(rows(sequences.order_amount_rank(spark.createDataFrame(data, SHOP_ORDERS)), "order_id", "amount_rank"))
+    assert got == {6: 1, 0: 2, 1: 2, 2: 4, 5: 5, 4: 6, 3: 7, 99: 1}
