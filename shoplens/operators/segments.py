@@ -28,10 +28,12 @@ def users_by_attribute(users: DataFrame, attribute: str) -> DataFrame:
 
 
 def users_by_country(users: DataFrame) -> DataFrame:
+    """Profile row count per exact country value; repeated rows count each time."""
     return users_by_attribute(users, "country")
 
 
 def users_by_device(users: DataFrame) -> DataFrame:
+    """Profile row count per exact device value; repeated rows count each time."""
     return users_by_attribute(users, "device")
 
 

@@ -69,14 +69,17 @@ def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame) -> Dat
 
 
 def run_load_app_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw profiles into the users table (one row per user), quarantining bad rows."""
     return load_users(spark, tables.table_path(tables_dir, "app_users"), _out(spark, "load_app_users", out_dir))
 
 
 def run_load_shop_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collapse raw order versions into the current-orders table, quarantining bad rows."""
     return load_orders(spark, tables.table_path(tables_dir, "shop_orders"), _out(spark, "load_shop_orders", out_dir))
 
 
 def run_load_user_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw events into the events table by event date, one row per event, quarantining bad rows."""
     return load_events(spark, tables.table_path(tables_dir, "user_events"), _out(spark, "load_user_events", out_dir))
 
 
