@@ -107,6 +107,51 @@ def new_vs_returning_buyers(orders: DataFrame, completed: str = "completed") ->
     )
 
 
+def order_status_mix(
+    orders: DataFrame, completed: str = "completed", cancelled: str = "cancelled", refunded: str = "refunded"
+) -> DataFrame:
+    """Per order date, current orders and the shares completed, cancelled and refunded.
+
+    Orders are taken at their current version and statuses compare exactly;
+    other or null statuses count only in ``orders``.
+    """
+    current = current_orders(orders.select("order_id", "order_date", "status", "updated_at"))
+    counts = current.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(status_is(completed), True)).alias("completed_orders"),
+        F.count(F.when(status_is(cancelled), True)).alias("cancelled_orders"),
+        F.count(F.when(status_is(refunded), True)).alias("refunded_orders"),
+    )
+    return counts.select(
+        "order_date",
+        "orders",
+        "completed_orders",
+        "cancelled_orders",
+        "refunded_orders",
+        ratio("completed_orders", "orders").alias("completion_rate"),
+        ratio("cancelled_orders", "orders").alias("cancellation_rate"),
+        ratio("refunded_orders", "orders").alias("refund_rate"),
+    )
+
+
+ORDER_STATUS_MIX_SQL = """
+WITH cur AS (
+  SELECT * FROM shop_orders
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1
+), c AS (
+  SELECT order_date, COUNT(*) AS orders,
+         COUNT(CASE WHEN status = 'completed' THEN 1 END) AS completed_orders,
+         COUNT(CASE WHEN status = 'cancelled' THEN 1 END) AS cancelled_orders,
+         COUNT(CASE WHEN status = 'refunded' THEN 1 END) AS refunded_orders
+  FROM cur GROUP BY order_date
+)
+SELECT order_date, orders, completed_orders, cancelled_orders, refunded_orders,
+       CAST(completed_orders AS DOUBLE) / orders AS completion_rate,
+       CAST(cancelled_orders AS DOUBLE) / orders AS cancellation_rate,
+       CAST(refunded_orders AS DOUBLE) / orders AS refund_rate
+FROM c
+"""
+
 DAILY_GMV_SQL = """
 SELECT order_date, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(28,2)) AS gmv
 FROM shop_orders WHERE status = 'completed' GROUP BY order_date

@@ -36,6 +36,10 @@ def run_new_vs_returning_buyers(spark: SparkSession, tables_dir: str) -> DataFra
     return revenue.new_vs_returning_buyers(tables.shop_orders(spark, tables_dir))
 
 
+def run_order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.order_status_mix(tables.shop_orders(spark, tables_dir))
+
+
 def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.daily_active_users(tables.user_events(spark, tables_dir))
 
