@@ -39,3 +39,18 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = metric_reports.run_daily_active_users(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<user_id:bigint,event_date:date>" in text
+
+
+def test_event_windows_are_split_by_user_and_day(spark, data_root):
+    import re
+
+    df = sequence_reports.run_event_gaps(spark, f"{data_root}/sf0.001")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Window \[.*\], \[user_id#\d+L, event_date#\d+\]", text)
+    assert not re.search(r"Window \[lag\(event_type.*\], \[user_id#\d+L\], \[event_date", text)
+
+
+def test_global_ranks_do_not_use_a_single_partition_over_buyers(spark, data_root):
+    df = segment_reports.run_rfm_segments(spark, f"{data_root}/sf0.001")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "percentile_approx" in text and "_bucket" in text
