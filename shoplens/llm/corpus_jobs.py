@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.near_duplicates import near_duplicate_classes
 from shoplens.llm.passage_repeats import remove_repeated_passages
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -23,6 +24,12 @@ def _spaced_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE, " "))
 
 
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its class of near duplicates, its direct links, and whether it stands for the class."""
+    found = near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", (F.col("id") == F.col("class_id")).alias("kept"))
+
+
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed as repeats of earlier documents, digest of the rest."""
     done = remove_repeated_passages(_table(spark, tables_dir, "documents"))
