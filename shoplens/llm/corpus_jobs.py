@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.near_duplicates import near_duplicate_classes
 from shoplens.llm.passage_repeats import remove_repeated_passages
+from shoplens.llm.toxicity import fit_toxicity, score_toxicity
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -35,3 +36,20 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     digest = F.sha2(_spaced_words(F.col("text")).cast("binary"), 256)
     return done.select(F.col("id").alias("doc_id"), "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def _is_held_out(doc_id: Column) -> Column:
+    """A fixed fifth of the documents, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: probability that it is toxic, from a model fitted to labels outside the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels"), usable=~_is_held_out(F.col("doc_id")))
+    return score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"),
+        _is_held_out(F.col("id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
