@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.words import slices
 
@@ -209,4 +210,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
             scores = pa.array(shared.value.score(batch.column("text").to_pylist()), pa.float64())
             yield batch.append_column("score", scores)
 
-    return docs.mapInArrow(score, docs.schema.add("score", "double")).select("id", "text", "score", "carried")
+    schema = T.StructType([*docs.schema, T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(score, schema).select("id", "text", "score", "carried")
