@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.chat_format import format_chats, read_learned, read_turns
+from shoplens.llm.line_quality import rate_documents
 from shoplens.llm.near_duplicates import near_duplicate_classes
+from shoplens.llm.page_text import extract_main_text
 from shoplens.llm.passage_repeats import remove_repeated_passages
 from shoplens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -53,3 +56,30 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its article's text and length."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select(
+        F.col("id").alias("page_id"), "carried.url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def chat_format_report(turns: DataFrame) -> DataFrame:
+    """Per conversation: what can be read back from its formatted text, as counts and digests."""
+    digest = lambda pieces: F.sha2(F.array_join(pieces, "").cast("binary"), 256)
+    read = format_chats(turns).select("id", "text", read_turns(F.col("text")).alias("turns"), read_learned(F.col("text"), F.col("loss_spans")).alias("learned"))
+    return read.select(
+        F.col("id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        digest(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))).alias("turns_sha256"),
+        F.length(F.array_join("learned", "")).cast("long").alias("loss_chars"),
+        digest(F.col("learned")).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts within its text and whether the quality rules keep it."""
+    return rate_documents(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
