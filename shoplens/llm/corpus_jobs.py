@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.chat_format import format_chats, read_learned, read_turns
+from shoplens.llm.length_batches import batch_by_length
 from shoplens.llm.line_quality import rate_documents
 from shoplens.llm.near_duplicates import near_duplicate_classes
 from shoplens.llm.page_text import extract_main_text
 from shoplens.llm.passage_repeats import remove_repeated_passages
+from shoplens.llm.source_mixing import mix_sources
 from shoplens.llm.toxicity import fit_toxicity, score_toxicity
+from shoplens.llm.vector_duplicates import vector_duplicate_classes
+from shoplens.llm.warc_archive import read_warc, write_warc
+from shoplens.session import work_dir
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -83,3 +88,27 @@ def chat_format_report(turns: DataFrame) -> DataFrame:
 def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts within its text and whether the quality rules keep it."""
     return rate_documents(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def run_vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its direct links, its component, and whether it stands for the component."""
+    found = vector_duplicate_classes(_table(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def run_warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: what its record in a newly written archive says, read back from the files."""
+    folder = work_dir(spark, "warc")
+    write_warc(_table(spark, tables_dir, "pages"), folder)
+    return read_warc(spark, folder).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated to flatter source weights, in random order."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"))
+    return mixed.select("doc.doc_id", "doc.source", "doc.text", "copy", "rate")
+
+
+def run_length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its length, the length it is padded to, and its batch."""
+    return batch_by_length(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
