@@ -94,10 +94,15 @@ def _write(folder: str, most_bytes: int, date: str):
                 done.append((shard, number, name, f"pages-{shard:06d}-{number:05d}.warc.gz", records, size))
                 out = None
 
+        revisit, first = None, None  # the page that the next rows are, if a note came before it
         for batch in batches:
-            for own, page, url, payload, first in zip(*(batch.column(k) for k in range(5))):
+            for own, page, note, url, payload in zip(*(batch.column(k) for k in range(5))):
                 own, page = own.as_py(), page.as_py()
-                member = _page_record(page, url.as_py(), (payload.as_py() or "").encode(), first.as_py(), date)
+                if note.is_valid:
+                    revisit, first = page, note.as_py()
+                    continue
+                earlier = first if page is not None and page == revisit else None
+                member = _page_record(page, url.as_py(), payload.as_py().encode(), earlier, date)
                 if own != shard:
                     close()
                     shard, number = own, -1
@@ -167,9 +172,12 @@ def write_warc(
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids.fillna(-(2**63)).to_numpy(), side="right"))
 
+    # Notes of what a page refers to sort before the page, so pages are shuffled once.
+    notes = revisits.withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")})
     records = (
-        pages.join(revisits, "id", "left").select(shard_of("id").alias("shard"), "id", "url", "html", "first")
-        .repartition(shards, "shard").sortWithinPartitions("shard", "id", "url", "html")
+        pages.withColumn("first", F.lit(None).cast("long")).unionByName(notes)
+        .select(shard_of("id").alias("shard"), "id", "first", "url", "html")
+        .repartitionById(shards, "shard").sortWithinPartitions("shard", "id", F.col("first").desc_nulls_last(), "url", "html")
     )
     records.mapInArrow(_write(folder, most_bytes, date), _MANIFEST).write.parquet(f"{folder}/temporary/files")
     written = spark.read.parquet(f"{folder}/temporary/files")
