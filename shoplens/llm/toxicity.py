@@ -28,6 +28,8 @@ from shoplens.llm.words import slices
 GRAMS = (3, 4, 5)
 BUCKET_BITS = 18
 SPAN_WORDS = 6
+#: Training texts that an n-gram must occur in.
+LEAST_TEXTS = 4
 
 _NONE = 1 << BUCKET_BITS
 #: Whether a character belongs to a word; those above the table's end all do.
@@ -108,8 +110,15 @@ def train(
     spans = spans_of(texts)
     sizes = np.diff(spans.first)
     some = np.flatnonzero(sizes)
+    # An n-gram of a few texts only says more about them than about abuse, so it gets no vector.
+    seen = np.zeros(_NONE + 1, dtype=np.int64)
+    limits = np.append(spans.starts, spans.buckets.shape[1])[spans.first]
+    for low, high in zip(limits[:-1], limits[1:]):
+        seen[np.unique(spans.buckets[:, low:high])] += 1
+    known = seen >= LEAST_TEXTS
+    spans.buckets[~known[spans.buckets]] = _NONE
     vectors = draw.normal(0, 0.1, (_NONE + 1, dimensions)).astype(np.float32)
-    vectors[_NONE] = 0
+    vectors[~known] = vectors[_NONE] = 0
     softmax = draw.normal(0, 0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     past = [np.full(x.shape, 1e-6, dtype=np.float32) for x in (vectors, softmax, bias)]
