@@ -7,8 +7,8 @@ would then be sorted by one core. These helpers order rows by
 ``(entity, day)``. What crosses a day boundary -- the previous day's last
 row, the next day's first row, the count or total of earlier days -- comes
 from a per-(entity, day) summary, which holds at most one row per active day
-and is windowed per entity cheaply. The summary is joined back with a
-null-safe key, so a null entity still forms one group.
+and is windowed per entity cheaply. The summary is joined back on the windows'
+own keys, so rows are shuffled once; a null entity forms one group.
 """
 
 from __future__ import annotations
@@ -19,10 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, part: str, day: str) -> DataFrame:
-    summary = summary.withColumnRenamed(part, "_sp").withColumnRenamed(day, "_sd")
-    cond = F.col(part).eqNullSafe(F.col("_sp")) & (F.col(day) == F.col("_sd"))
-    return df.join(summary, cond, "left").drop("_sp", "_sd")
+#: The entity as two columns without nulls, so that windows, summaries and joins all share one shuffle.
+_ENTITY = ["_entity", "_no_entity"]
+
+
+def _keyed(df: DataFrame, part: str) -> DataFrame:
+    return df.withColumns(
+        {"_entity": F.coalesce(F.col(part), F.lit(0).cast(df.schema[part].dataType)), "_no_entity": F.col(part).isNull()}
+    )
+
+
+def _join_summary(df: DataFrame, summary: DataFrame, day: str) -> DataFrame:
+    added = [c for c in summary.columns if c not in (*_ENTITY, day)]
+    kept = [c for c in df.columns if c not in _ENTITY]
+    return df.join(summary, [*_ENTITY, day], "left").select(*kept, *added)
 
 
 def with_neighbor(
@@ -42,17 +52,18 @@ def with_neighbor(
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
-    in_day = Window.partitionBy(part, day).orderBy(*order)
+    df = _keyed(df, part)
+    in_day = Window.partitionBy(*_ENTITY, day).orderBy(*order)
     shift = F.lag if direction == "prev" else F.lead
     out = df.withColumn("_has_in_day", shift(F.lit(True), 1).over(in_day).isNotNull())
     for v in values:
         out = out.withColumn(f"_in_{v}", shift(F.col(v), 1).over(in_day))
     edge_pick = F.max_by if direction == "prev" else F.min_by
     order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    summary = df.groupBy(part, day).agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
-    across = Window.partitionBy(part).orderBy(day)
-    summary = summary.select(part, day, shift(F.col("_edge"), 1).over(across).alias("_cross"))
-    out = _join_summary(out, summary, part, day)
+    summary = df.groupBy(*_ENTITY, day).agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
+    across = Window.partitionBy(*_ENTITY).orderBy(day)
+    summary = summary.select(*_ENTITY, day, shift(F.col("_edge"), 1).over(across).alias("_cross"))
+    out = _join_summary(out, summary, day)
     for v in values:
         out = out.withColumn(
             f"{prefix}{v}", F.when(F.col("_has_in_day"), F.col(f"_in_{v}")).otherwise(F.col(f"_cross.{v}"))
@@ -62,12 +73,13 @@ def with_neighbor(
 
 def with_sequence_number(df: DataFrame, part: str, day: str, order: Sequence[str], out: str) -> DataFrame:
     """Add ``out`` = 1, 2, 3 ... over rows of each ``part`` ordered by ``day`` then ``order``."""
-    in_day = Window.partitionBy(part, day).orderBy(*order)
+    df = _keyed(df, part)
+    in_day = Window.partitionBy(*_ENTITY, day).orderBy(*order)
     numbered = df.withColumn("_rn", F.row_number().over(in_day))
-    counts = df.groupBy(part, day).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(part).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = _join_summary(numbered, offsets, part, day)
+    counts = df.groupBy(*_ENTITY, day).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*_ENTITY).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*_ENTITY, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = _join_summary(numbered, offsets, day)
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_rn", "_offset")
 
 
@@ -86,17 +98,19 @@ def with_running_sum(
     (a RANGE frame on the day); otherwise the total advances row by row.
     The sum is null while every amount so far is null.
     """
-    daily = df.groupBy(part, day).agg(F.sum(value).alias("_day_total"))
-    upto = Window.partitionBy(part).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(part).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    df = _keyed(df, part)
+    if order is not None:
+        in_day = Window.partitionBy(*_ENTITY, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        df = df.withColumn("_in_day", F.sum(value).over(in_day))
+    daily = df.groupBy(*_ENTITY, day).agg(F.sum(value).alias("_day_total"))
+    upto = Window.partitionBy(*_ENTITY).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*_ENTITY).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     totals = daily.select(
-        part, day, F.sum("_day_total").over(upto).alias("_closing"), F.sum("_day_total").over(before).alias("_opening")
+        *_ENTITY, day, F.sum("_day_total").over(upto).alias("_closing"), F.sum("_day_total").over(before).alias("_opening")
     )
-    joined = _join_summary(df, totals, part, day)
+    joined = _join_summary(df, totals, day)
     if order is None:
         return joined.withColumn(out, F.col("_closing").cast(out_type)).drop("_closing", "_opening")
-    in_day = Window.partitionBy(part, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = joined.withColumn("_in_day", F.sum(value).over(in_day))
     total = F.when(
         F.col("_opening").isNull() & F.col("_in_day").isNull(), F.lit(None)
     ).otherwise(F.coalesce("_opening", F.lit(0)) + F.coalesce("_in_day", F.lit(0)))

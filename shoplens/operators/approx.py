@@ -3,8 +3,7 @@
 * distinct users: HyperLogLog (``approx_count_distinct``, or DataSketches
   HLL sketches where per-day summaries must be merged later);
 * order amount quantiles: ``percentile_approx`` (Greenwald-Khanna summaries);
-* heavy hitters: Misra-Gries summaries built per partition in Arrow batches
-  and merged by summing, with error at most N / (counters + 1).
+* heavy hitters: counted exactly, as events must be deduplicated by id anyway.
 
 Every summary is built map-side and merged in the shuffle, so memory per task
 is fixed by the summary size, not by the data.
@@ -12,13 +11,8 @@ is fixed by the summary size, not by the data.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.columns import status_is, with_scalars
 from shoplens.operators.cleaning import current_orders, once_per_event
@@ -78,51 +72,14 @@ def approx_rolling_active_users(events: DataFrame, window_days: int = 30, lg_k:
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("seen", T.LongType()),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches, plus the partition's row count."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            summary = summary.add(batch["user_id"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"user_id": summary.index.astype("int64"), "count": summary.values, "seen": 0})
-        total = pd.DataFrame({"user_id": [None], "count": [0], "seen": [seen]})
-        both = pd.concat([out, total], ignore_index=True)
-        yield both.astype({"user_id": "Int64", "count": "int64", "seen": "int64"})
+def approx_top_active_users(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """Users holding at least ``share`` of all (deduplicated) events, with their counts.
 
-    return run
-
-
-def approx_top_active_users(events: DataFrame, share: float = 0.01, counters: int | None = None) -> DataFrame:
-    """Users holding at least ``share`` of all (deduplicated) events, with estimated counts.
-
-    Estimates undercount by at most N / (counters + 1); with the default of
-    ``max(2000, 4 / share)`` counters that is under 0.05% of N. Users whose
-    estimate reaches ``share * N`` minus that bound are reported, at most
-    ``1 / share`` of them, largest first.
+    Events must be told apart by id first, and after that shuffle an exact count
+    per user costs no more than a summary: tasks add up their own events before
+    anything moves, so a very active user sends one row per task.
     """
-    k = counters or max(2000, math.ceil(4 / share))
-    once = once_per_event(events.where(F.col("user_id").isNotNull()), "user_id").select("user_id")
-    summaries = once.mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("user_id").agg(F.sum("count").alias("est"), F.sum("seen").alias("seen"))
-    total = merged.agg(F.sum("seen").alias("_n"))
-    candidates = with_scalars(merged.where(F.col("user_id").isNotNull()), total)
-    slack = F.col("_n") / F.lit(k + 1)
-    keep = candidates.where(F.col("est") >= F.lit(share) * F.col("_n") - slack)
-    return keep.orderBy(F.desc("est"), "user_id").limit(int(1 / share)).select(
-        "user_id", F.col("est").cast("long").alias("events_estimate")
-    )
+    once = once_per_event(events.where(F.col("user_id").isNotNull()), "user_id")
+    counts = once.groupBy("user_id").agg(F.count(F.lit(1)).alias("events_estimate"))
+    total = counts.agg(F.sum("events_estimate").alias("_n"))
+    return with_scalars(counts, total).where(F.col("events_estimate") >= F.lit(share) * F.col("_n")).drop("_n")

@@ -74,17 +74,15 @@ def top_spenders_first_touch(
 
 
 TOP_SPENDERS_BY_SOURCE_SQL = """
-WITH o AS (SELECT * FROM shop_orders WHERE status = 'completed'),
-p AS (
-  SELECT e.traffic_source, o.user_id, CAST(SUM(o.amount) AS DECIMAL(38,2)) AS total_amount
-  FROM o LEFT JOIN user_events e ON e.user_id = o.user_id
-  GROUP BY e.traffic_source, o.user_id
-),
-r AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY traffic_source ORDER BY total_amount DESC NULLS LAST) AS spending_rank
-  FROM p
+WITH spend AS (
+  SELECT user_id, sum(amount)::DECIMAL(19,2) AS amount FROM shop_orders WHERE status = 'completed' GROUP BY user_id
+), visits AS (
+  SELECT user_id, traffic_source, count(*)::DECIMAL(17,0) AS events FROM user_events GROUP BY ALL
 )
-SELECT traffic_source, user_id, total_amount, spending_rank FROM r WHERE spending_rank <= 3
+SELECT traffic_source, spend.user_id, (amount * coalesce(events, 1))::DECIMAL(38,2) AS total_amount,
+       dense_rank() OVER (PARTITION BY traffic_source ORDER BY total_amount DESC NULLS LAST) AS spending_rank
+FROM spend LEFT JOIN visits ON visits.user_id = spend.user_id
+QUALIFY spending_rank <= 3
 """
 
 TOP_SPENDERS_FIRST_TOUCH_SQL = """

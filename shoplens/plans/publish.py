@@ -9,6 +9,7 @@ rerunning a job over the same input gives the same table.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,6 @@ def load_events(spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "pa
     write_table(bad, f"{out_dir}/quarantine")
     write_table(
         cleaning.first_deliveries(good), f"{out_dir}/events", partition_by=["event_date"],
-        files_per_partition=4, spread_by="event_id",
     )
     return read_table_at(spark, f"{out_dir}/events", USER_EVENTS.fieldNames())
 
@@ -96,14 +96,26 @@ def run_clean_experiment_assignments(spark: SparkSession, tables_dir: str, out_d
 def run_daily_kpi_table(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: Sequence[str] | None = None
 ) -> DataFrame:
-    """Publish the daily KPI table partitioned by day; with ``days`` only those days are rewritten."""
+    """Publish the daily KPI table partitioned by day.
+
+    With ``days`` only those days are read and rewritten; otherwise the whole
+    table is replaced. A rerun day without events or completed orders leaves a row
+    with ``present`` false, which replaces its former row and is not read back.
+    """
     out = _out(spark, "daily_kpi_table", out_dir)
-    kpis = engagement.daily_kpis(tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir))
-    if days is not None:
-        kpis = kpis.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-    write_table(kpis, f"{out}/daily_kpis", partition_by=["day"], replace_partitions_only=True)
+    events, orders = tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir)
+    present = F.lit(True).alias("present")
+    if days is None:
+        kpis = engagement.daily_kpis(events, orders).select("*", present)
+    else:
+        wanted = [datetime.date.fromisoformat(str(d)) for d in days]
+        events, orders = events.where(F.col("event_date").isin(wanted)), orders.where(F.col("order_date").isin(wanted))
+        found = engagement.daily_kpis(events, orders).select("*", present)
+        kpis = spark.createDataFrame([(d,) for d in wanted], "day date").distinct().join(found, "day", "left")
+        kpis = kpis.withColumn("present", F.coalesce("present", F.lit(False)))
+    write_table(kpis, f"{out}/daily_kpis", partition_by=["day"], replace_partitions_only=days is not None)
     cols = ["day", "dau", "purchase_users", "view_users", "conversion_rate", "completed_orders", "gmv", "aov", "arpu"]
-    return read_table_at(spark, f"{out}/daily_kpis", cols)
+    return read_table_at(spark, f"{out}/daily_kpis", [*cols, "present"]).where("present").select(*cols)
 
 
 def run_user_value_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

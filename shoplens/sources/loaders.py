@@ -10,6 +10,10 @@ values kept as text. Good rows continue with exactly the declared columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +24,7 @@ from shoplens.sources.schemas import REQUIRED, SCHEMAS
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read delivered files of ``table``; text formats are read with every column as a string."""
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return _read_parquet(spark, path)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[table].fields])
     reader = spark.read.schema(text_schema)
     if fmt == "csv":
@@ -30,6 +34,29 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files whose schemas may differ.
+
+    A column that some files lack is null there. If files disagree on a column's
+    type, each schema's files are read apart and the column is delivered as text.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    by_schema: dict[str, list[str]] = {}
+    for file in spark.read.parquet(path).inputFiles():
+        by_schema.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    frames = [spark.read.parquet(*files) for files in by_schema.values()]
+    kinds: dict[str, set[str]] = {}
+    for field in (field for frame in frames for field in frame.schema):
+        kinds.setdefault(field.name, set()).add(field.dataType.simpleString())
+    text = {name for name, found in kinds.items() if len(found) > 1}
+    frames = [f.select(*(F.col(c).cast("string").alias(c) if c in text else F.col(c) for c in f.columns)) for f in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def conform(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split ``raw`` into rows that fit ``table``'s schema and quarantined rows with a reason."""
     schema = SCHEMAS[table]
@@ -39,7 +66,8 @@ def conform(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     for field in schema.fields:
         if field.name not in present:
             typed.append(F.lit(None).cast(field.dataType).alias(field.name))
-            problems.append(F.lit(f"missing column {field.name}"))
+            if field.name in required:
+                problems.append(F.lit(f"missing column {field.name}"))
             continue
         src = F.col(field.name)
         same = raw.schema[field.name].dataType == field.dataType

@@ -21,21 +21,15 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     replace_partitions_only: bool = False,
-    files_per_partition: int = 1,
-    spread_by: str | None = None,
 ) -> None:
     """Write ``df`` as Parquet at ``path``, replacing the table or just the touched partitions.
 
-    For partitioned tables rows are first clustered by the partition columns
-    (and ``files_per_partition`` hash buckets of ``spread_by``), so each
-    partition is written by few tasks as few files, and one large partition
-    is still spread over several writers.
+    For partitioned tables rows are first rebalanced on the partition columns:
+    adaptive execution gathers small partitions into one writer and splits large
+    ones over as many as their measured size needs.
     """
     if partition_by:
-        keys = [F.col(c) for c in partition_by]
-        if spread_by and files_per_partition > 1:
-            keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
-        df = df.repartition(*keys)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -27,19 +27,23 @@ from shoplens.sources.loaders import conform
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
 
 
-def raw_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``landing_dir``, oldest first, with a fixed schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def raw_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``landing_dir``, oldest first, with a fixed schema.
+
+    A micro-batch takes all files that wait, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -73,7 +77,7 @@ def ingest_events(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each event's first delivery to ``out_dir/events``; re-deliveries are dropped.
@@ -114,7 +118,7 @@ def daily_active_users_stream(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``out_dir/daily`` = distinct users per event date, counting late events whenever they come.
@@ -165,7 +169,7 @@ def daily_gmv_stream(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     completed: str = "completed",
 ) -> StreamingQuery:
@@ -232,7 +236,7 @@ _HOURLY = T.StructType(
 
 
 def _write_hours(session: SparkSession, out_dir: str, after_micros: int | None, upto_micros: int | None) -> None:
-    """Write the counts of hours that closed in (after, upto] to ``out_dir/hourly``.
+    """Write the counts of hours that begin in [after, upto) to ``out_dir/hourly``.
 
     The hourly table is partitioned by UTC day; the days holding newly closed
     hours are rewritten with all of their closed hours, whose counts are final.
@@ -243,15 +247,15 @@ def _write_hours(session: SparkSession, out_dir: str, after_micros: int | None,
     start = F.unix_micros("hour_start")
     fresh = counted
     if after_micros is not None:
-        fresh = fresh.where(start > F.lit(after_micros))
+        fresh = fresh.where(F.col("day") >= F.timestamp_micros(F.lit(after_micros)).cast("date")).where(start >= F.lit(after_micros))
     if upto_micros is not None:
-        fresh = fresh.where(start <= F.lit(upto_micros))
+        fresh = fresh.where(start < F.lit(upto_micros))
     days = _values(fresh, "day")
     if not days:
         return
     closed = counted.where(F.col("day").isin(days))
     if upto_micros is not None:
-        closed = closed.where(start <= F.lit(upto_micros))
+        closed = closed.where(start < F.lit(upto_micros))
     hours = closed.groupBy("day", "hour_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
     hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
         f"{out_dir}/hourly"
@@ -264,23 +268,25 @@ def hourly_event_counts_stream(
     out_dir: str,
     lateness_minutes: float = 120,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count events per UTC hour of ``event_ts`` and type, closing each hour after ``lateness_minutes``.
 
     An event counts when its first delivery arrives no later than the end of
-    its hour plus the lateness; later events go to ``out_dir/dropped``.
+    its hour plus the lateness; later events go to ``out_dir/dropped``, and
+    rows that fail the schema to ``out_dir/quarantine/batch_id=N``.
     Counted and dropped event ids are kept per UTC day, so a re-delivery is
     recognised however late it comes. The arrival clock is the latest
-    ``received_ts`` seen; when it passes an hour's deadline the hour's counts
+    ``received_ts`` seen; once it is past an hour's deadline the hour's counts
     are written to ``out_dir/hourly`` once.
     """
     lateness = int(lateness_minutes * 60 * 1_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        good, _ = conform(batch, "user_events")
+        good, bad = conform(batch, "user_events")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         firsts = first_deliveries(good).select(
             "event_id", "event_type", "received_ts", utc_hour_start("event_ts").alias("hour_start")
         ).withColumn("day", utc_date("hour_start"))
@@ -340,16 +346,30 @@ _FIRST_SEEN = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+_DAY = T.StructType([T.StructField("day", T.DateType())])
 _NEW_USERS = T.StructType([T.StructField("new_users", T.LongType()), T.StructField("event_date", T.DateType())])
 
 
+def _merge_days(session: SparkSession, first_path: str, daily_path: str, days: set) -> None:
+    """Count the users first seen on each of ``days`` anew and overwrite these days' counts."""
+    everyone = session.read.schema(_FIRST_SEEN).parquet(first_path)
+    counts = everyone.where(F.col("first_day").isin(list(days))).groupBy(F.col("first_day").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("new_users")
+    )
+    spine = session.createDataFrame([(d,) for d in days], "event_date date")
+    counts = spine.join(counts, "event_date", "left").select(
+        F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"), "event_date"
+    )
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(daily_path)
+
+
 def new_users_daily_stream(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
     buckets: int = 64,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count users per day of their first ever event, moving users when a late event is earlier.
@@ -382,18 +402,15 @@ def new_users_daily_stream(
             merged = firsts
             days = set(_values(firsts, "first_day"))
         merged = merged.checkpoint(eager=True)
+        # A replay no longer sees who moved once the users are overwritten, so the days are noted first.
+        noted_path = f"{out_dir}/changed_days/batch_id={batch_id}"
+        noted = _existing(session, noted_path, _DAY)
+        noted = set(_values(noted, "day")) if noted is not None else set()
+        if not noted:
+            session.createDataFrame([(d,) for d in days], _DAY).coalesce(1).write.mode("overwrite").parquet(noted_path)
+        days |= noted
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(first_path)
-        everyone = session.read.schema(_FIRST_SEEN).parquet(first_path)
-        counts = everyone.where(F.col("first_day").isin(list(days))).groupBy(
-            F.col("first_day").alias("event_date")
-        ).agg(F.count(F.lit(1)).alias("new_users"))
-        spine = session.createDataFrame([(d,) for d in days], "event_date date")
-        counts = spine.join(counts, "event_date", "left").select(
-            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"), "event_date"
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(
-            daily_path
-        )
+        _merge_days(session, first_path, daily_path, days)
 
     stream = raw_stream(spark, landing_dir, USER_EVENTS, files_per_batch)
     return _start(stream, handle, _checkpoint_dir(spark, out_dir, checkpoint_dir), available_now, "new_users_daily")
@@ -411,7 +428,7 @@ def sessions_stream(
     gap_minutes: int = 30,
     wait_minutes: int = 10,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     purchase: str = "purchase",
 ) -> StreamingQuery:

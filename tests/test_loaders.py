@@ -37,3 +37,27 @@ def test_kpi_rerun_for_some_days_replaces_only_them(spark, data_root, scratch):
     some = sorted(before)[:2]
     after = publish.run_daily_kpi_table(spark, f"{data_root}/sf0.001", scratch, [str(d) for d in some])
     assert {r.day: r for r in after.collect()} == before
+
+
+def test_files_with_other_schemas_load(spark, scratch):
+    path = os.path.join(scratch, "mixed")
+    # Made-up deliveries: one file has text ids, one lacks a nullable column.
+    spark.sql("SELECT 1L user_id, DATE'2024-01-01' signup_date, 'US' country, 'mobile' device").write.parquet(f"{path}/a")
+    spark.sql("SELECT explode(array('2', 'x')) user_id, DATE'2024-01-01' signup_date, 'US' country, 'mobile' device").write.parquet(f"{path}/b")
+    spark.sql("SELECT 3L user_id, DATE'2024-01-01' signup_date, 'US' country").write.parquet(f"{path}/c")
+    good, bad = conform(read_raw(spark, f"{path}/*", "app_users"), "app_users")
+    assert sorted((r.user_id, r.device) for r in good.collect()) == [(1, "mobile"), (2, "mobile"), (3, None)]
+    assert [r.user_id for r in bad.collect()] == ["x"]
+    lacking, _ = conform(read_raw(spark, f"{path}/[ac]", "app_users"), "app_users")
+    assert sorted((r.user_id, r.device) for r in lacking.collect()) == [(1, "mobile"), (3, None)]
+
+
+def test_kpi_rerun_removes_a_day_that_became_empty(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    before = {r.day: r for r in publish.run_daily_kpi_table(spark, root, f"{scratch}/out").collect()}
+    gone = sorted(before)[3]
+    for table, day in (("user_events", "event_date"), ("shop_orders", "order_date")):
+        frame = spark.read.parquet(f"{root}/{table}.parquet")
+        frame.where(frame[day] != gone).write.parquet(f"{scratch}/tables/{table}.parquet")
+    after = publish.run_daily_kpi_table(spark, f"{scratch}/tables", f"{scratch}/out", [str(gone)])
+    assert {r.day: r for r in after.collect()} == {d: r for d, r in before.items() if d != gone}

@@ -1,8 +1,11 @@
 """Model-based segments and propensities: structural checks and held-out quality."""
 
+import datetime as dt
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from shoplens.operators import customers, models
+from shoplens.operators import cleaning, customers, experiments, models
 from shoplens.sources import tables
 
 
@@ -19,19 +22,56 @@ def test_kmeans_gives_every_buyer_one_segment(spark, data_root):
     assert means == sorted(means)
 
 
-def test_churn_probabilities_are_probabilities(spark, data_root):
-    root = f"{data_root}/sf0.01"
-    scored = models.churn_propensity(tables.user_events(spark, root), tables.shop_orders(spark, root)).collect()
-    assert scored and all(0.0 <= r.churn_probability <= 1.0 for r in scored)
+def _rank_quality(scores, outcomes):
+    """Chance that a user with the outcome has a higher score than one without."""
+    scores, outcomes = np.array(scores), np.array(outcomes, dtype=bool)
+    yes, no = scores[outcomes], np.sort(scores[~outcomes])
+    return np.mean((np.searchsorted(no, yes, "left") + np.searchsorted(no, yes, "right")) / 2 / len(no))
+
+
+def test_churn_is_foreseen_for_a_later_month(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    events, orders = tables.user_events(spark, root), tables.shop_orders(spark, root)
+    cut = dt.date(2025, 5, 31)
+    scored = models.churn_propensity(events.where(F.col("event_date") <= cut), orders.where(F.col("order_date") <= cut)).collect()
+    back = {r.user_id for r in events.where(F.col("event_date") > cut).select("user_id").distinct().collect()}
     assert len(scored) == len({r.user_id for r in scored})
+    assert _rank_quality([r.churn_probability for r in scored], [r.user_id not in back for r in scored]) > 0.6
 
 
-def test_repeat_propensity_ranks_observed_outcomes(spark, data_root):
+def test_repeat_purchases_are_scored_before_they_happen(spark, data_root):
     root = f"{data_root}/sf0.1"
-    scored = models.repeat_purchase_propensity(
-        tables.shop_orders(spark, root), tables.user_events(spark, root), tables.app_users(spark, root)
-    ).where("observed_repeat IS NOT NULL").collect()
-    pos = [r.repeat_probability for r in scored if r.observed_repeat == 1.0]
-    neg = [r.repeat_probability for r in scored if r.observed_repeat == 0.0]
-    assert pos and neg
-    assert np.mean(pos) >= np.mean(neg)
+    events, orders, users = tables.user_events(spark, root), tables.shop_orders(spark, root), tables.app_users(spark, root)
+    cut = dt.date(2025, 4, 30)
+    known = orders.where((F.col("order_date") <= cut) & (F.to_date("updated_at") <= cut))
+    scored = models.repeat_purchase_propensity(known, events.where(F.col("event_date") <= cut), users)
+    scored = scored.where(F.col("observed_repeat").isNull())
+    later = cleaning.current_orders(orders).where("status = 'completed'").select("user_id", "order_date")
+    repeats = {
+        r.user_id
+        for r in scored.join(later, "user_id")
+        .where((F.col("order_date") >= F.col("first_order_date")) & (F.datediff("order_date", "first_order_date") <= 60))
+        .groupBy("user_id").count().where("count >= 2").collect()
+    }
+    rows = scored.collect()
+    assert all(0 <= r.repeat_probability <= 1 for r in rows) and len(repeats) > 20
+    share, mean = len(repeats) / len(rows), np.mean([r.repeat_probability for r in rows])
+    assert abs(share - mean) < 0.15
+
+
+def test_bootstrap_interval_covers_the_known_lift(spark):
+    start = dt.datetime(2025, 1, 1)
+    users = [(k, "e", "control" if k < 4000 else "treatment", start) for k in range(8000)]
+    users += [(k, "few", "control" if k < 50 else "treatment", start) for k in range(100)]
+    # Made-up conversions: 10% of the first experiment's control, 15% of its treatment; one in the other's control.
+    won = [(k, "e", start + dt.timedelta(days=1)) for k in [*range(400), *range(4000, 4600)]] + [(k, "few", start + dt.timedelta(days=1)) for k in (1, 60, 61)]
+    got = experiments.bootstrap_ab_intervals(
+        spark.createDataFrame(users, "user_id long, experiment string, variant string, assigned_ts timestamp"),
+        spark.createDataFrame(won, "user_id long, experiment string, converted_ts timestamp"),
+    )
+    rows = {r.experiment: r for r in got.collect()}
+    known = rows["e"]
+    assert abs(known.lift - 0.5) < 1e-9 and known.lift_low < 0.5 < known.lift_high
+    error = 1.5 * (0.9 / 400 + 0.85 / 600) ** 0.5  # of the ratio of two shares
+    assert abs((known.lift_high - known.lift_low) / (2 * 1.96 * error) - 1) < 0.15
+    assert rows["few"].lift_low is None and rows["few"].lift_high is None and rows["few"].replicates < 2000

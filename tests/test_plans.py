@@ -1,8 +1,12 @@
 """Physical plan shape: no Python in relational queries, pushed filters, top-k limits."""
 
+import time
+
 import pytest
 
+from shoplens.operators import engagement, sequences
 from shoplens.plans import lifecycle_reports, metric_reports, segment_reports, sequence_reports
+from shoplens.sources import tables
 
 
 def plan(df):
@@ -46,11 +50,30 @@ def test_event_windows_are_split_by_user_and_day(spark, data_root):
 
     df = sequence_reports.run_event_gaps(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Window \[.*\], \[user_id#\d+L, event_date#\d+\]", text)
-    assert not re.search(r"Window \[lag\(event_type.*\], \[user_id#\d+L\], \[event_date", text)
+    assert re.search(r"Window \[.*\], \[_entity#\d+L, _no_entity#\d+, event_date#\d+\]", text)
+    assert not re.search(r"Window \[lag\(event_type.*\], \[_entity#\d+L, _no_entity#\d+\], \[event_date", text)
 
 
 def test_global_ranks_do_not_use_a_single_partition_over_buyers(spark, data_root):
     df = segment_reports.run_rfm_segments(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "percentile_approx" in text and "_bucket" in text
+
+
+def test_viewer_conversion_of_a_busy_day_is_linear(spark):
+    events = spark.range(100_001).selectExpr(
+        "id AS event_id", "1L AS user_id", "timestamp_micros(1735732800000000 + id * 1000) AS event_ts", "DATE'2025-01-01' AS event_date",
+        "if(id = 0, 'view_product', 'purchase') AS event_type",
+    )
+    started = time.monotonic()
+    assert [(r.view_users, r.converted_users) for r in engagement.daily_viewer_conversion(events).collect()] == [(1, 1)]
+    assert time.monotonic() - started < 30
+
+
+def test_event_rows_are_shuffled_once_for_window_and_join(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sequences.event_gaps(tables.user_events(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(_entity") <= 4, plan

@@ -1,11 +1,16 @@
 """Streaming jobs stopped and resumed from their checkpoint equal the batch answers."""
 
+import datetime as dt
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import engagement
 from shoplens.operators.cleaning import first_deliveries
 from shoplens.sources import tables
+from shoplens.sources.schemas import USER_EVENTS
 from shoplens.streaming import jobs
 
 
@@ -28,7 +33,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, data_root, scratch):
     events = tables.user_events(spark, f"{data_root}/odd")
     parts = land_in_arrival_order(events, "received_ts", scratch, 4)
     out = f"{scratch}/out"
-    run_two_phases(parts, f"{scratch}/landing", lambda: jobs.ingest_events(spark, f"{scratch}/landing/chunk_*", out))
+    run_two_phases(parts, f"{scratch}/landing", lambda: jobs.ingest_events(spark, f"{scratch}/landing/chunk_*", out, files_per_batch=1))
     got = sorted(jobs.read_ingested_events(spark, out).collect(), key=lambda r: r.event_id)
     want = sorted(first_deliveries(events).collect(), key=lambda r: r.event_id)
     assert got == want
@@ -44,3 +49,41 @@ def test_daily_active_users_stream_equals_batch(spark, data_root, scratch):
     got = sorted(tuple(r) for r in jobs.read_daily_active_users(spark, out).collect())
     want = sorted(tuple(r) for r in engagement.daily_active_users(events).collect())
     assert got == want
+
+
+def test_new_users_survive_a_stop_between_the_two_tables(spark, scratch, monkeypatch):
+    day = lambda d: dt.datetime(2025, 1, d, 12)
+    rows = lambda *users: [(10 * u + d, u, day(d), day(d).date(), "view", None, None, day(9)) for u, d in users]
+    land = lambda name, data: spark.createDataFrame(data, USER_EVENTS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+    start = lambda: jobs.new_users_daily_stream(spark, f"{scratch}/landing/*", f"{scratch}/out")
+    land("a", rows((1, 5), (2, 5)))
+    start().awaitTermination()
+    land("b", rows((1, 3)))  # a late event moves user 1 from day 5 to day 3
+
+    real = jobs._merge_days
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(jobs, "_merge_days", stop)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    monkeypatch.setattr(jobs, "_merge_days", real)
+    start().awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_new_users_daily(spark, f"{scratch}/out").collect()) == [(day(3).date(), 1), (day(5).date(), 1)]
+
+
+def test_sessions_of_ordered_events_equal_the_batch_result(spark, data_root, scratch):
+    events = tables.user_events(spark, f"{data_root}/sf0.001").where("user_id IS NOT NULL").dropDuplicates(["event_id"])
+    parts = land_in_arrival_order(events.withColumn("received_ts", F.col("event_ts")), "event_ts", scratch, 4)
+    run_two_phases(parts, f"{scratch}/landing", lambda: jobs.sessions_stream(spark, f"{scratch}/landing/chunk_*", f"{scratch}/out", files_per_batch=1))
+    got = {(r.user_id, r.session_start, r.session_end, r.event_count) for r in jobs.read_sessions(spark, f"{scratch}/out").collect()}
+    times = {}
+    for r in events.select("user_id", "event_ts").collect():
+        times.setdefault(r.user_id, []).append(r.event_ts)
+    want, last = set(), max(map(max, times.values()))
+    for user, own in times.items():
+        own.sort()
+        cuts = [0, *(k for k in range(1, len(own)) if own[k] - own[k - 1] >= dt.timedelta(minutes=30)), len(own)]
+        want |= {(user, own[a], own[b - 1], b - a) for a, b in zip(cuts, cuts[1:])}
+    assert got <= want and {s for s in want if s[2] < last - dt.timedelta(minutes=41)} <= got
