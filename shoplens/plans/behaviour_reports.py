@@ -37,7 +37,9 @@ def run_rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4) ->
 
 
 def run_churn_propensity(spark: SparkSession, tables_dir: str, horizon_days: int = 30) -> DataFrame:
-    return models.churn_propensity(tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir), horizon_days)
+    return models.churn_propensity(
+        tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir), tables.app_users(spark, tables_dir), horizon_days
+    )
 
 
 def run_repeat_purchase_propensity(spark: SparkSession, tables_dir: str, window_days: int = 60) -> DataFrame:

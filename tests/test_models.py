@@ -33,7 +33,7 @@ def test_churn_is_foreseen_for_a_later_month(spark, data_root):
     root = f"{data_root}/sf0.1"
     events, orders = tables.user_events(spark, root), tables.shop_orders(spark, root)
     cut = dt.date(2025, 5, 31)
-    scored = models.churn_propensity(events.where(F.col("event_date") <= cut), orders.where(F.col("order_date") <= cut)).collect()
+    scored = models.churn_propensity(events.where(F.col("event_date") <= cut), orders.where(F.col("order_date") <= cut), tables.app_users(spark, root)).collect()
     back = {r.user_id for r in events.where(F.col("event_date") > cut).select("user_id").distinct().collect()}
     assert len(scored) == len({r.user_id for r in scored})
     assert _rank_quality([r.churn_probability for r in scored], [r.user_id not in back for r in scored]) > 0.6
