@@ -21,6 +21,7 @@ from shoplens.operators import (
     lifecycle,
     models,
     quality,
+    recommendations,
     revenue,
     segments,
     sequences,
@@ -49,8 +50,8 @@ MODULES = (
 
 
 OPERATORS = (
-    approx, attribution, customers, engagement, experiments, lifecycle, models, quality, revenue, segments,
-    sequences, sessions,
+    approx, attribution, customers, engagement, experiments, lifecycle, models, quality, recommendations,
+    revenue, segments, sequences, sessions,
 )
 
 

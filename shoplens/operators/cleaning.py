@@ -12,7 +12,7 @@ reducer as more than one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
@@ -87,8 +87,20 @@ def merge_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return tagged.groupBy("order_id").agg(latest).select("order_id", *[F.col(f"v.{c}").alias(c) for c in rest])
 
 
+def order_states(orders: DataFrame) -> DataFrame:
+    """Every state an order has been in, with the period it was valid (``valid_to`` null for the current one).
+
+    A version equal to the one before it, exact copies included, continues that state.
+    """
+    values = ["user_id", "order_date", "amount", "status"]
+    by_time = Window.partitionBy("order_id").orderBy("updated_at")
+    before = F.lag(F.struct(*values)).over(by_time)
+    starts = orders.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct(*values)))
+    return starts.select(
+        "order_id", *values, F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(by_time).alias("valid_to")
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def clean_exposures(assignments: DataFrame) -> DataFrame:
     """Exposures of users logged in a single variant only."""
     return exposures(assignments).where(~F.col("conflict")).drop("conflict")
-
-

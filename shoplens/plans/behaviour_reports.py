@@ -1,10 +1,10 @@
-"""Jobs over a tables folder: sessions and experiments."""
+"""Jobs over a tables folder: sessions, related products and experiments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import experiments, models, sessions
+from shoplens.operators import experiments, models, recommendations, sessions
 from shoplens.sources import tables
 
 
@@ -26,6 +26,16 @@ def run_experiment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.experiment_revenue(tables.ab_assignments(spark, tables_dir), tables.shop_orders(spark, tables_dir))
 
 
+def run_experiment_revenue_effect(spark: SparkSession, tables_dir: str, control: str = "control") -> DataFrame:
+    return experiments.experiment_revenue_effect(
+        tables.ab_assignments(spark, tables_dir), tables.shop_orders(spark, tables_dir), control
+    )
+
+
+def run_related_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return recommendations.related_products(tables.user_events(spark, tables_dir), k)
+
+
 def run_bootstrap_ab_intervals(spark: SparkSession, tables_dir: str, control: str = "control") -> DataFrame:
     return experiments.bootstrap_ab_intervals(
         tables.ab_assignments(spark, tables_dir), tables.ab_conversions(spark, tables_dir), control

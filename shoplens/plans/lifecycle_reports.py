@@ -20,6 +20,12 @@ def run_top_spenders_first_touch(spark: SparkSession, tables_dir: str, k: int =
     )
 
 
+def run_revenue_attribution(spark: SparkSession, tables_dir: str, lookback_days: int = 30) -> DataFrame:
+    return attribution.revenue_attribution(
+        tables.shop_orders(spark, tables_dir), tables.user_events(spark, tables_dir), lookback_days
+    )
+
+
 def run_ordered_funnel(
     spark: SparkSession,
     tables_dir: str,

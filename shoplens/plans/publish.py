@@ -126,7 +126,25 @@ def run_user_value_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     return read_table_at(spark, f"{out}/user_value", value.columns)
 
 
-
+def run_order_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every state of each order with its period, so that revenue can be restated as of any moment."""
+    out = _out(spark, "order_history", out_dir)
+    history = cleaning.order_states(tables.shop_orders(spark, tables_dir))
+    write_table(history, f"{out}/order_history")
+    return read_table_at(spark, f"{out}/order_history", history.columns)
+
+
+ORDER_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM shop_orders),
+n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at) AS i FROM v),
+s AS (
+  SELECT b.* FROM n b LEFT JOIN n a ON a.order_id = b.order_id AND a.i = b.i - 1
+  WHERE a.order_id IS NULL OR a.user_id IS DISTINCT FROM b.user_id OR a.order_date IS DISTINCT FROM b.order_date
+     OR a.amount IS DISTINCT FROM b.amount OR a.status IS DISTINCT FROM b.status
+),
+p AS (SELECT *, (SELECT MIN(x.updated_at) FROM s x WHERE x.order_id = s.order_id AND x.updated_at > s.updated_at) AS valid_to FROM s)
+SELECT order_id, user_id, order_date, amount, status, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current FROM p
+"""
 
 LOAD_APP_USERS_SQL = """
 SELECT DISTINCT ON (user_id) user_id, signup_date, country, device FROM app_users WHERE user_id IS NOT NULL
