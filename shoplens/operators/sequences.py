@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import day_gap, type_is, utc_date, whole_seconds_between
+from shoplens.functions.columns import day_gap, type_is, utc_hour_start, whole_seconds_between
 from shoplens.functions.sequencing import with_neighbor, with_running_sum, with_sequence_number
 from shoplens.operators.cleaning import once_per_event
 
@@ -68,6 +68,10 @@ def running_spend_per_order(orders: DataFrame) -> DataFrame:
     return out.select("order_id", "user_id", "order_date", "amount", "spend_to_date")
 
 
+#: The band of null amounts, below all others.
+_NO_BAND = -1_000_000
+
+
 def _amount_band(amount: str) -> F.Column:
     """A band number that grows with the amount: eight bands per doubling, sign kept, 0 for zero."""
     a = F.col(amount).cast("double")
@@ -83,25 +87,18 @@ def order_amount_rank(orders: DataFrame) -> DataFrame:
     bands come from a per-band summary, so a user with very many orders is
     ranked by many tasks. Null amounts share the rank after every non-null one.
     """
-    banded = orders.select("order_id", "user_id", "amount").withColumn("_band", _amount_band("amount"))
-    per_band = banded.where(F.col("_band").isNotNull()).groupBy("user_id", "_band").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy("user_id").orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_band.select(
-        F.col("user_id").alias("_u"),
-        F.col("_band").alias("_b"),
-        F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"),
+    user = {"_user": F.coalesce("user_id", F.lit(0)), "_no_user": F.col("user_id").isNull()}
+    band = F.coalesce(_amount_band("amount"), F.lit(_NO_BAND))
+    banded = orders.select("order_id", "user_id", "amount").withColumns(user | {"_band": band})
+    keys = ["_user", "_no_user", "_band"]
+    higher = Window.partitionBy("_user", "_no_user").orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above")
     )
-    priced = per_band.groupBy(F.col("user_id").alias("_u")).agg(F.sum("_n").alias("_priced"))
-    in_band = F.rank().over(Window.partitionBy("user_id", "_band").orderBy(F.desc("amount")))
-    ranked = banded.withColumn("_in_band", in_band)
-    with_offsets = ranked.join(
-        offsets, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_band") == F.col("_b")), "left"
-    ).drop("_u", "_b")
-    with_priced = with_offsets.join(priced, F.col("user_id").eqNullSafe(F.col("_u")), "left").drop("_u")
-    rank = F.when(F.col("amount").isNull(), F.coalesce("_priced", F.lit(0)) + 1).otherwise(
-        F.col("_above") + F.col("_in_band")
+    ranked = banded.withColumn("_in_band", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("amount"))))
+    return ranked.join(offsets, keys).select(
+        "order_id", "user_id", "amount", (F.col("_above") + F.col("_in_band")).cast("long").alias("amount_rank")
     )
-    return with_priced.select("order_id", "user_id", "amount", rank.cast("long").alias("amount_rank"))
 
 
 def first_purchase_event(events: DataFrame, purchase: str = "purchase") -> DataFrame:
@@ -146,8 +143,8 @@ def next_event(events: DataFrame) -> DataFrame:
 def event_transition_counts(events: DataFrame) -> DataFrame:
     """How often each event type is directly followed by each type, over deduplicated user journeys."""
     once = once_per_event(events.where(F.col("user_id").isNotNull()), "user_id", "event_ts", "event_type")
-    once = once.withColumn("_day", utc_date("event_ts"))
-    nxt = with_neighbor(once, "user_id", "_day", ["event_ts", "event_id"], ["event_type"], "next", "to_")
+    once = once.withColumn("_hour", utc_hour_start("event_ts"))
+    nxt = with_neighbor(once, "user_id", "_hour", ["event_ts", "event_id"], ["event_type"], "next", "to_")
     pairs = nxt.where(F.col("to_event_type").isNotNull()).groupBy(
         F.col("event_type").alias("from_type"), F.col("to_event_type").alias("to_type")
     ).agg(F.count(F.lit(1)).alias("transitions"))

@@ -2,10 +2,10 @@
 
 A session starts at a user's first event and at every event more than
 ``gap_minutes`` after the previous one. The windows that find gaps and carry
-the session start forward are partitioned by (user, UTC day); what crosses
-midnight -- the previous day's last event time and the start of the session
-still open at the end of a day -- comes from per-(user, day) summaries. A
-session that runs over several days is therefore stitched together without
+the session start forward are partitioned by (user, UTC hour); what crosses
+an hour's end -- the previous hour's last event time and the start of the session
+still open then -- comes from per-(user, hour) summaries. A
+session that runs over several hours is therefore stitched together without
 ever putting all of one user's events in one task.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MICROS_PER_SECOND, micros_between, ratio, type_is, utc_date
+from shoplens.functions.columns import MICROS_PER_SECOND, micros_between, ratio, type_is, utc_hour_start
 from shoplens.functions.sequencing import with_neighbor
 from shoplens.operators.cleaning import once_per_event
 
@@ -25,22 +25,22 @@ def sessionize(events: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """Deduplicated events of known users with ``session_start`` = start time of their session."""
     once = once_per_event(
         events.where(F.col("user_id").isNotNull()), "user_id", "event_ts", "event_type", "traffic_source"
-    ).withColumn("_day", utc_date("event_ts"))
-    with_prev = with_neighbor(once, "user_id", "_day", _ORDER, ["event_ts"], "prev", "_prev_")
+    ).withColumn("_hour", utc_hour_start("event_ts"))
+    with_prev = with_neighbor(once, "user_id", "_hour", _ORDER, ["event_ts"], "prev", "_prev_")
     gap = F.lit(int(gap_minutes * 60 * MICROS_PER_SECOND))
     starts = with_prev.withColumn(
         "_new", F.col("_prev_event_ts").isNull() | (micros_between("event_ts", "_prev_event_ts") > gap)
     ).withColumn("_start_ts", F.when(F.col("_new"), F.col("event_ts")))
-    in_day = Window.partitionBy("user_id", "_day").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    local = starts.withColumn("_local_start", F.last("_start_ts", ignorenulls=True).over(in_day))
-    open_at_end = starts.groupBy("user_id", "_day").agg(F.max("_start_ts").alias("_day_last_start"))
-    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    in_hour = Window.partitionBy("user_id", "_hour").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    local = starts.withColumn("_local_start", F.last("_start_ts", ignorenulls=True).over(in_hour))
+    open_at_end = starts.groupBy("user_id", "_hour").agg(F.max("_start_ts").alias("_last_start"))
+    earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = open_at_end.select(
         F.col("user_id").alias("_u"),
-        F.col("_day").alias("_d"),
-        F.last("_day_last_start", ignorenulls=True).over(earlier).alias("_carried"),
+        F.col("_hour").alias("_h"),
+        F.last("_last_start", ignorenulls=True).over(earlier).alias("_carried"),
     )
-    joined = local.join(carried, (F.col("user_id") == F.col("_u")) & (F.col("_day") == F.col("_d")), "left")
+    joined = local.join(carried, (F.col("user_id") == F.col("_u")) & (F.col("_hour") == F.col("_h")), "left")
     return joined.select(
         "event_id",
         "user_id",

@@ -4,15 +4,15 @@ Sources are folders where raw Parquet files land in arrival order; each job
 reads them with the table's fixed schema. Jobs keep Spark's checkpoint, so a
 stopped job resumes at the first unfinished micro-batch. State that must
 outlive any watermark (which events were already seen, each order's current
-version, each user's first event) is kept in tables partitioned by the key
-that a batch touches -- event date, order date, hour, user bucket -- and
-every batch writes with anti joins or partition overwrites, so replaying a
-batch after a failure changes nothing.
+version, each user's first event, open sessions) is kept in tables partitioned
+by the event date, order date or hour that a batch touches, or by the batch's
+number. Every batch writes with anti joins or partition overwrites, so replaying
+a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.columns import MICROS_PER_HOUR, status_is, type_is, utc_date, utc_hour_start
-from shoplens.operators.cleaning import current_orders, first_deliveries, merge_versions
+from shoplens.functions.columns import MICROS_PER_HOUR, status_is, utc_date, utc_hour_start
+from shoplens.operators.cleaning import current_orders, first_deliveries
+from shoplens.operators.sessions import user_sessions
 from shoplens.session import shared_dir
 from shoplens.sources.loaders import conform
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
@@ -47,6 +48,15 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return None
 
 
+def _log_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a micro-batch's rows under its number; a repeated batch replaces only its own rows."""
+    numbered = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if partition_by:
+        numbered = numbered.hint("rebalance", *[F.col(c) for c in partition_by])
+    writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_id", *partition_by).parquet(path)
+
+
 def _values(df: DataFrame, column: str) -> list:
     """Distinct values of a low-cardinality column of a micro-batch (its days or hours)."""
     return [r[0] for r in df.select(column).distinct().collect()]
@@ -155,6 +165,7 @@ def read_daily_active_users(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(_DAU).parquet(f"{out_dir}/daily").select("event_date", "dau")
 
 
+_VERSIONS = T.StructType([*SHOP_ORDERS.fields, T.StructField("batch_id", T.LongType())])
 _DAILY_GMV = T.StructType(
     [
         T.StructField("completed_orders", T.LongType()),
@@ -175,25 +186,19 @@ def daily_gmv_stream(
 ) -> StreamingQuery:
     """Upsert order versions into ``out_dir/current_orders`` and keep ``out_dir/daily`` GMV from them.
 
-    Both tables are partitioned by order date, which never changes between
-    versions of an order. A batch merges its versions into the stored
-    partitions of its order dates (greatest ``updated_at`` wins), checkpoints
-    the merged rows, overwrites those partitions and recomputes their daily
-    completed count and GMV, so an order moving out of ``completed`` leaves its day.
+    A batch first adds its versions to the log ``out_dir/versions``, which nothing overwrites.
+    The stored orders of the batch's order dates and their daily count and GMV then follow
+    from the log, so an order moving out of ``completed`` leaves its day, and a stop between
+    or during these writes is mended when the batch is repeated. An order keeps its date.
     """
-    current_path, daily_path = f"{out_dir}/current_orders", f"{out_dir}/daily"
+    versions_path, current_path, daily_path = f"{out_dir}/versions", f"{out_dir}/current_orders", f"{out_dir}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        latest = current_orders(batch.select(*SHOP_ORDERS.fieldNames()))
-        days = _values(latest, "order_date")
-        stored = _existing(session, current_path, SHOP_ORDERS)
-        if stored is not None:
-            stored = stored.where(F.col("order_date").isin(days))
-            merged = merge_versions(stored.select(*SHOP_ORDERS.fieldNames()), latest)
-        else:
-            merged = latest
-        merged = merged.checkpoint(eager=True)
+        _log_batch(current_orders(batch.select(*SHOP_ORDERS.fieldNames())), versions_path, batch_id, ["order_date"])
+        logged = session.read.schema(_VERSIONS).parquet(versions_path)
+        days = _values(logged.where(F.col("batch_id") == batch_id), "order_date")
+        merged = current_orders(logged.where(F.col("order_date").isin(days)).select(*SHOP_ORDERS.fieldNames()))
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(
             current_path
         )
@@ -343,120 +348,127 @@ _FIRST_SEEN = T.StructType(
         T.StructField("user_id", T.LongType()),
         T.StructField("first_ts", T.TimestampType()),
         T.StructField("first_day", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("former_day", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
-_DAY = T.StructType([T.StructField("day", T.DateType())])
-_NEW_USERS = T.StructType([T.StructField("new_users", T.LongType()), T.StructField("event_date", T.DateType())])
-
-
-def _merge_days(session: SparkSession, first_path: str, daily_path: str, days: set) -> None:
-    """Count the users first seen on each of ``days`` anew and overwrite these days' counts."""
-    everyone = session.read.schema(_FIRST_SEEN).parquet(first_path)
-    counts = everyone.where(F.col("first_day").isin(list(days))).groupBy(F.col("first_day").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("new_users")
-    )
-    spine = session.createDataFrame([(d,) for d in days], "event_date date")
-    counts = spine.join(counts, "event_date", "left").select(
-        F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"), "event_date"
-    )
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(daily_path)
+_CHANGES = T.StructType(
+    [T.StructField("event_date", T.DateType()), T.StructField("change", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
 
 
 def new_users_daily_stream(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
-    buckets: int = 64,
     checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count users per day of their first ever event, moving users when a late event is earlier.
 
-    Each user's first event time lives in ``out_dir/first_seen``, hash
-    partitioned into ``buckets``. A batch merges its users' earliest times
-    into the buckets it touches (minimum wins, so replays change nothing),
-    then recounts the days that gained or lost users into ``out_dir/daily``.
+    ``out_dir/first_seen`` gets a row for each user that a batch sees for the first time or
+    earlier than before, and ``out_dir/changes`` what the batch adds to and takes from each day.
+    Both only grow by what changed. A batch looks at the rows of earlier batches alone,
+    so repeating it after a stop at any point gives the same rows.
     """
-    first_path, daily_path = f"{out_dir}/first_seen", f"{out_dir}/daily"
+    first_path, changes_path = f"{out_dir}/first_seen", f"{out_dir}/changes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         firsts = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
             F.min("event_ts").alias("first_ts"), F.min_by("event_date", "event_ts").alias("first_day")
-        ).withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-        touched = _values(firsts, "bucket")
+        )
         stored = _existing(session, first_path, _FIRST_SEEN)
-        if stored is not None:
-            old = stored.where(F.col("bucket").isin(touched)).select(*_FIRST_SEEN.fieldNames())
-            merged = old.unionByName(firsts.select(*_FIRST_SEEN.fieldNames())).groupBy("user_id").agg(
-                F.min("first_ts").alias("first_ts"),
-                F.min_by("first_day", "first_ts").alias("first_day"),
-                F.first("bucket").alias("bucket"),
-            )
-            moved = old.join(merged.select("user_id", F.col("first_day").alias("_new")), "user_id")
-            days = set(_values(merged.join(firsts.select("user_id"), "user_id"), "first_day"))
-            days |= set(_values(moved.where(F.col("first_day") != F.col("_new")), "first_day"))
-        else:
-            merged = firsts
-            days = set(_values(firsts, "first_day"))
-        merged = merged.checkpoint(eager=True)
-        # A replay no longer sees who moved once the users are overwritten, so the days are noted first.
-        noted_path = f"{out_dir}/changed_days/batch_id={batch_id}"
-        noted = _existing(session, noted_path, _DAY)
-        noted = set(_values(noted, "day")) if noted is not None else set()
-        if not noted:
-            session.createDataFrame([(d,) for d in days], _DAY).coalesce(1).write.mode("overwrite").parquet(noted_path)
-        days |= noted
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(first_path)
-        _merge_days(session, first_path, daily_path, days)
+        if stored is None:
+            stored = session.createDataFrame([], _FIRST_SEEN)
+        known = stored.where(F.col("batch_id") < batch_id).groupBy("user_id").agg(
+            F.min("first_ts").alias("_ts"), F.min_by("first_day", "first_ts").alias("former_day")
+        )
+        earlier = firsts.join(known, "user_id", "left").where(F.col("_ts").isNull() | (F.col("first_ts") < F.col("_ts")))
+        _log_batch(earlier.drop("_ts"), first_path, batch_id)
+        moved = session.read.schema(_FIRST_SEEN).parquet(first_path).where(F.col("batch_id") == batch_id)
+        changes = moved.selectExpr("stack(2, first_day, 1L, former_day, -1L) AS (event_date, change)")
+        changes = changes.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(F.sum("change").alias("change"))
+        _log_batch(changes, changes_path, batch_id)
 
     stream = raw_stream(spark, landing_dir, USER_EVENTS, files_per_batch)
     return _start(stream, handle, _checkpoint_dir(spark, out_dir, checkpoint_dir), available_now, "new_users_daily")
 
 
 def read_new_users_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    daily = spark.read.schema(_NEW_USERS).parquet(f"{out_dir}/daily")
-    return daily.where(F.col("new_users") > 0).select("event_date", "new_users")
+    changes = spark.read.schema(_CHANGES).parquet(f"{out_dir}/changes")
+    return changes.groupBy("event_date").agg(F.sum("change").alias("new_users")).where(F.col("new_users") > 0)
+
+
+_PENDING = T.StructType([*USER_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+_SESSIONS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("event_count", T.LongType()),
+        T.StructField("has_purchase", T.BooleanType()),
+        T.StructField("first_source", T.StringType()),
+    ]
+)
+_BOUNDS = T.StructType([T.StructField("bound", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def sessions_stream(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
-    gap_minutes: int = 30,
-    wait_minutes: int = 10,
+    gap_minutes: float = 30,
+    wait_minutes: float = 10,
     checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
     purchase: str = "purchase",
 ) -> StreamingQuery:
-    """Emit sessions (``gap_minutes`` of inactivity) to ``out_dir/sessions`` as they close.
-
-    Uses Spark's ``session_window`` with a watermark on event time that
-    waits ``wait_minutes`` for late events; a session is appended once the
-    watermark passes its end, and events later than that are dropped by
-    the watermark. Re-deliveries are removed within the watermark.
+    """Write sessions (``gap_minutes`` of inactivity) to ``out_dir/sessions`` as they close.
+
+    The bound is the latest event time seen less ``wait_minutes``. A session closes once its
+    last event is more than the gap before the bound; events of open sessions wait in
+    ``out_dir/pending``. An event from before the bound of earlier batches can't change closed
+    sessions any more and goes to ``out_dir/late``, as do such re-deliveries, so each event of a
+    known user is in a session, pending or late. Batches write under their own number and
+    read only what the one before left, so a repeated batch gives the same rows.
     """
-    events = raw_stream(spark, landing_dir, USER_EVENTS, files_per_batch).where(F.col("user_id").isNotNull())
-    watermarked = events.withWatermark("event_ts", f"{wait_minutes} minutes").dropDuplicatesWithinWatermark(["event_id"])
-    sessions = watermarked.groupBy("user_id", F.session_window("event_ts", f"{gap_minutes} minutes")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.max(type_is(purchase).cast("int")).cast("boolean").alias("has_purchase"),
-    ).select("user_id", "session_start", "session_end", "event_count", "has_purchase")
-    writer = (
-        sessions.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out_dir}/sessions")
-        .option("checkpointLocation", _checkpoint_dir(spark, out_dir, checkpoint_dir))
-        .queryName("sessions")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    wait, gap = int(wait_minutes * 60 * 1_000_000), int(gap_minutes * 60 * 1_000_000)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = batch.where(F.col("user_id").isNotNull())
+        bounds = _existing(session, f"{out_dir}/bounds", _BOUNDS)
+        before = None if bounds is None else bounds.where(F.col("batch_id") < batch_id).agg(F.max("bound")).first()[0]
+        newest = known.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        bound = max((b for b in (before, None if newest is None else newest - wait) if b is not None), default=None)
+        if before is not None:
+            is_late = F.unix_micros("event_ts") < before
+            _log_batch(known.where(is_late), f"{out_dir}/late", batch_id)
+            waiting = session.read.schema(_PENDING).parquet(f"{out_dir}/pending").where(F.col("batch_id") == batch_id - 1)
+            known = known.where(~is_late).unionByName(waiting.drop("batch_id"))
+        if bound is None:
+            return
+        found = user_sessions(known, gap_minutes, purchase)
+        is_open = F.unix_micros("session_end") + gap >= bound
+        _log_batch(found.where(~is_open), f"{out_dir}/sessions", batch_id)
+        since = found.where(is_open).groupBy("user_id").agg(F.min("session_start").alias("_since"))
+        pending = first_deliveries(known).join(since, "user_id").where(F.col("event_ts") >= F.col("_since")).drop("_since")
+        _log_batch(pending, f"{out_dir}/pending", batch_id)
+        _log_batch(session.createDataFrame([(bound,)], "bound long"), f"{out_dir}/bounds", batch_id)
+
+    stream = raw_stream(spark, landing_dir, USER_EVENTS, files_per_batch)
+    return _start(stream, handle, _checkpoint_dir(spark, out_dir, checkpoint_dir), available_now, "sessions")
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/sessions")
+    """Closed sessions."""
+    return spark.read.schema(_SESSIONS).parquet(f"{out_dir}/sessions").select(*_SESSIONS.fieldNames())
+
+
+def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Deliveries that came too late for the sessions."""
+    late = _existing(spark, f"{out_dir}/late", USER_EVENTS)
+    return spark.createDataFrame([], USER_EVENTS) if late is None else late.select(*USER_EVENTS.fieldNames())

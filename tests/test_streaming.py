@@ -1,6 +1,7 @@
 """Streaming jobs stopped and resumed from their checkpoint equal the batch answers."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import engagement
 from shoplens.operators.cleaning import first_deliveries
+from shoplens.operators.sessions import user_sessions
 from shoplens.sources import tables
-from shoplens.sources.schemas import USER_EVENTS
+from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
 from shoplens.streaming import jobs
 
 
@@ -51,7 +53,21 @@ def test_daily_active_users_stream_equals_batch(spark, data_root, scratch):
     assert got == want
 
 
-def test_new_users_survive_a_stop_between_the_two_tables(spark, scratch, monkeypatch):
+def stop_at(monkeypatch, number):
+    """Make the given write of the next micro-batch fail."""
+    real, calls = jobs._log_batch, []
+
+    def write(*args):
+        calls.append(args)
+        if len(calls) == number:
+            raise RuntimeError("stopped for the test")
+        real(*args)
+
+    monkeypatch.setattr(jobs, "_log_batch", write)
+
+
+@pytest.mark.parametrize("number", [1, 2])
+def test_new_users_survive_a_stop_before_each_write(spark, scratch, monkeypatch, number):
     day = lambda d: dt.datetime(2025, 1, d, 12)
     rows = lambda *users: [(10 * u + d, u, day(d), day(d).date(), "view", None, None, day(9)) for u, d in users]
     land = lambda name, data: spark.createDataFrame(data, USER_EVENTS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
@@ -59,31 +75,55 @@ def test_new_users_survive_a_stop_between_the_two_tables(spark, scratch, monkeyp
     land("a", rows((1, 5), (2, 5)))
     start().awaitTermination()
     land("b", rows((1, 3)))  # a late event moves user 1 from day 5 to day 3
+    stop_at(monkeypatch, number)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_new_users_daily(spark, f"{scratch}/out").collect()) == [(day(3).date(), 1), (day(5).date(), 1)]
 
-    real = jobs._merge_days
-
-    def stop(*args):
-        raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(jobs, "_merge_days", stop)
+def test_daily_gmv_survives_a_stop_while_orders_are_overwritten(spark, scratch, monkeypatch):
+    at = lambda h: dt.datetime(2025, 1, 5, h)
+    row = lambda order, amount, status, h: (order, 1, at(0).date(), Decimal(amount), status, at(h))
+    land = lambda name, *data: spark.createDataFrame(data, SHOP_ORDERS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+    start = lambda: jobs.daily_gmv_stream(spark, f"{scratch}/landing/*", f"{scratch}/out")
+    land("a", row(1, 10, "completed", 1), row(2, 5, "completed", 1))
+    start().awaitTermination()
+    land("b", row(2, 5, "refunded", 2))
+    real = jobs.status_is
+    monkeypatch.setattr(jobs, "status_is", lambda *a: 1 / 0)  # after the orders are written, before their totals are
     with pytest.raises(StreamingQueryException):
         start().awaitTermination()
-    monkeypatch.setattr(jobs, "_merge_days", real)
+    monkeypatch.setattr(jobs, "status_is", real)
     start().awaitTermination()
-    assert sorted(tuple(r) for r in jobs.read_new_users_daily(spark, f"{scratch}/out").collect()) == [(day(3).date(), 1), (day(5).date(), 1)]
+    assert [tuple(r) for r in jobs.read_daily_gmv(spark, f"{scratch}/out").collect()] == [(at(0).date(), 1, Decimal("10.00"))]
 
 
-def test_sessions_of_ordered_events_equal_the_batch_result(spark, data_root, scratch):
+def test_sessions_of_ordered_events_equal_the_batch_result(spark, data_root, scratch, monkeypatch):
     events = tables.user_events(spark, f"{data_root}/sf0.001").where("user_id IS NOT NULL").dropDuplicates(["event_id"])
-    parts = land_in_arrival_order(events.withColumn("received_ts", F.col("event_ts")), "event_ts", scratch, 4)
-    run_two_phases(parts, f"{scratch}/landing", lambda: jobs.sessions_stream(spark, f"{scratch}/landing/chunk_*", f"{scratch}/out", files_per_batch=1))
-    got = {(r.user_id, r.session_start, r.session_end, r.event_count) for r in jobs.read_sessions(spark, f"{scratch}/out").collect()}
-    times = {}
-    for r in events.select("user_id", "event_ts").collect():
-        times.setdefault(r.user_id, []).append(r.event_ts)
-    want, last = set(), max(map(max, times.values()))
-    for user, own in times.items():
-        own.sort()
-        cuts = [0, *(k for k in range(1, len(own)) if own[k] - own[k - 1] >= dt.timedelta(minutes=30)), len(own)]
-        want |= {(user, own[a], own[b - 1], b - a) for a, b in zip(cuts, cuts[1:])}
-    assert got <= want and {s for s in want if s[2] < last - dt.timedelta(minutes=41)} <= got
+    events = events.withColumn("received_ts", F.col("event_ts"))
+    parts = land_in_arrival_order(events, "event_ts", scratch, 3)
+    start = lambda: jobs.sessions_stream(spark, f"{scratch}/landing/chunk_*", f"{scratch}/out")
+    run_two_phases(parts[:2], f"{scratch}/landing", start)
+    parts[2].coalesce(1).write.parquet(f"{scratch}/landing/chunk_2")
+    stop_at(monkeypatch, 3)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    got = {tuple(r) for r in jobs.read_sessions(spark, f"{scratch}/out").collect()}
+    last = events.agg(F.max("event_ts")).first()[0]
+    want = {tuple(r) for r in user_sessions(events).collect() if r.session_end < last - dt.timedelta(minutes=40)}
+    assert got == want and jobs.read_late_events(spark, f"{scratch}/out").isEmpty()
+
+
+def test_every_event_is_in_a_session_waiting_or_late(spark, scratch):
+    at = lambda minute: dt.datetime(2025, 1, 5) + dt.timedelta(minutes=minute)
+    row = lambda event, user, minute: (event, user, at(minute), at(minute).date(), "view", None, None, at(minute))
+    out = f"{scratch}/out"
+    for name, data in {"a": [row(1, 1, 0), row(2, 1, 20), row(3, 2, 100)], "b": [row(4, 1, 25), row(5, 2, 125), row(6, 2, 300)]}.items():
+        spark.createDataFrame(data, USER_EVENTS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        jobs.sessions_stream(spark, f"{scratch}/landing/*", out).awaitTermination()
+    sessions = {(r.user_id, r.session_start, r.session_end, r.event_count) for r in jobs.read_sessions(spark, out).collect()}
+    assert sessions == {(1, at(0), at(20), 2), (2, at(100), at(125), 2)}
+    assert [r.event_id for r in jobs.read_late_events(spark, out).collect()] == [4]
+    assert [r.event_id for r in spark.read.parquet(f"{out}/pending").where("batch_id = 1").collect()] == [6]
