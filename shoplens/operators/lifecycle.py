@@ -3,8 +3,7 @@
 Funnel steps are found with one join per step between that step's events
 and the per-user time of the previous step, each followed by a ``min``
 aggregate. Every intermediate is one row per user; the only large side is
-the step's events, whose join to a user is split by adaptive skew handling
-when one user is very active. Retention and cohorts first reduce events or
+the step's events, of which a very active user's are dealt over many tasks. Retention and cohorts first reduce events or
 orders to distinct (user, day) or (user, month) rows.
 """
 
@@ -24,6 +23,7 @@ from shoplens.functions.columns import (
     status_is,
     with_scalars,
 )
+from shoplens.functions.spreading import busy_keys, spread_join
 from shoplens.operators.cleaning import current_orders, distinct_users, once_per_event
 
 DEFAULT_STEPS = ("view_product", "click", "purchase")
@@ -35,18 +35,20 @@ def _funnel_reach(
     """One row per user who entered: entry time, optional entry source and ``t1 .. tn`` reach times."""
     steps = list(steps)
     ev = events.where(F.col("user_id").isNotNull() & F.col("event_type").isin(steps))
-    first = ev.where(F.col("event_type") == steps[0])
+    is_entry = F.col("event_type") == steps[0]
+    entered = [F.min(F.when(is_entry, F.col("event_ts"))).alias("t1"), F.count(F.lit(1)).alias("_n")]
     if with_source:
-        entry = first.groupBy("user_id").agg(
-            F.min_by(F.struct("event_ts", "traffic_source"), F.struct("event_ts", "event_id")).alias("_e")
-        ).select("user_id", F.col("_e.event_ts").alias("t1"), F.col("_e.traffic_source").alias("entry_source"))
-    else:
-        entry = first.groupBy("user_id").agg(F.min("event_ts").alias("t1"))
-    reach = entry
+        source = F.min_by("traffic_source", F.when(is_entry, F.struct("event_ts", "event_id")))
+        entered.append(source.alias("entry_source"))
+    entry = ev.groupBy("user_id").agg(*entered).where(F.col("t1").isNotNull())
+    busy = busy_keys(entry, "user_id", "_n")
+    reach = entry.drop("_n")
     prev = "t1"
     for i, step in enumerate(steps[1:], start=2):
-        cand = ev.where(F.col("event_type") == step).select("user_id", "event_ts").join(
-            reach.select("user_id", "t1", F.col(prev).alias("_prev")), "user_id"
+        cand = spread_join(
+            ev.where(F.col("event_type") == step).select("user_id", "event_ts"),
+            reach.where(F.col(prev).isNotNull()).select("user_id", "t1", F.col(prev).alias("_prev")),
+            "user_id", "event_ts", busy,
         )
         cond = F.col("event_ts") > F.col("_prev")
         if window_days is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import day_gap, type_is, utc_hour_start, whole_seconds_between
 from shoplens.functions.sequencing import with_neighbor, with_running_sum, with_sequence_number
+from shoplens.functions.spreading import busy_keys, spread_join
 from shoplens.operators.cleaning import once_per_event
 
 ORDER_KEY = ("order_id", "updated_at")
@@ -159,10 +160,14 @@ def time_to_first_purchase(events: DataFrame, purchase: str = "purchase") -> Dat
     firsts = known.groupBy("user_id").agg(
         F.min_by(F.struct("event_ts", "traffic_source"), order_key).alias("first"),
         F.min(F.when(type_is(purchase), F.col("event_ts"))).alias("first_purchase_ts"),
+        F.count(F.lit(1)).alias("_n"),
     ).where(F.col("first_purchase_ts").isNotNull())
     before = (
-        known.select("user_id", "event_id", "event_ts")
-        .join(firsts.select("user_id", "first_purchase_ts"), "user_id")
+        spread_join(
+            known.select("user_id", "event_id", "event_ts"),
+            firsts.select("user_id", "first_purchase_ts"),
+            "user_id", "event_id", busy_keys(firsts, "user_id", "_n"),
+        )
         .where(F.col("event_ts") < F.col("first_purchase_ts"))
         .groupBy("user_id")
         .agg(F.count_distinct("event_id").alias("events_before"))

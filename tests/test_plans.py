@@ -3,7 +3,9 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.functions.spreading import PARTS, busy_keys, spread_join
 from shoplens.operators import engagement, sequences
 from shoplens.plans import lifecycle_reports, metric_reports, segment_reports, sequence_reports
 from shoplens.sources import tables
@@ -77,3 +79,20 @@ def test_event_rows_are_shuffled_once_for_window_and_join(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(_entity") <= 4, plan
+
+
+def test_a_busy_user_is_joined_in_many_tasks(spark):
+    many = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user_id"), F.col("id").alias("event_id"))
+    counts = many.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    busy = busy_keys(counts, "user_id", "n")
+    assert [tuple(r) for r in busy.collect()] == [(0, PARTS // 2)]
+    joined = spread_join(many, counts, "user_id", "event_id", busy)
+    assert joined.count() == 40_000 and joined.distinct().count() == 40_000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = spread_join(many, counts, "user_id", "event_id", busy).where("user_id = 0").groupBy(F.spark_partition_id()).count()
+        assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
