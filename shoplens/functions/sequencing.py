@@ -18,9 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.spreading import busy_keys
+
 
 #: The entity as two columns without nulls, so that windows, summaries and joins all share one shuffle.
 _ENTITY = ["_entity", "_no_entity"]
+#: Ranges that a busy day is cut into.
+RANGES = 64
 
 
 def _keyed(df: DataFrame, part: str) -> DataFrame:
@@ -29,10 +33,23 @@ def _keyed(df: DataFrame, part: str) -> DataFrame:
     )
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, day: str) -> DataFrame:
-    added = [c for c in summary.columns if c not in (*_ENTITY, day)]
+def _join_summary(df: DataFrame, summary: DataFrame, *day: str) -> DataFrame:
+    added = [c for c in summary.columns if c not in (*_ENTITY, *day)]
     kept = [c for c in df.columns if c not in _ENTITY]
-    return df.join(summary, [*_ENTITY, day], "left").select(*kept, *added)
+    return df.join(summary, [*_ENTITY, *day], "left").select(*kept, *added)
+
+
+def _with_range(df: DataFrame, day: str, by: str) -> DataFrame:
+    """Add ``_range``: cuts busy days of an entity into ranges of ``by`` that hold about as many rows each; 0 elsewhere.
+
+    There are at most ``PARTS`` busy days, so their bounds are few enough to broadcast.
+    """
+    keys = [*_ENTITY, day]
+    busy = busy_keys(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "_n", *keys).drop("_slices")
+    probes = [i / RANGES for i in range(1, RANGES)]
+    bounds = df.join(F.broadcast(busy), keys).groupBy(*keys).agg(F.percentile_approx(by, probes, 1000).alias("_bounds"))
+    below = F.array_size(F.filter("_bounds", lambda bound: bound < F.col(by)))
+    return df.join(F.broadcast(bounds), keys, "left").withColumn("_range", F.coalesce(below, F.lit(0))).drop("_bounds")
 
 
 def with_neighbor(
@@ -43,32 +60,35 @@ def with_neighbor(
     values: Sequence[str],
     direction: str = "prev",
     prefix: str = "prev_",
+    busy_by: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values`` from the neighbouring row.
 
     Rows of each ``part`` value are ordered by ``day`` then ``order``;
     ``direction`` is ``"prev"`` (the preceding row) or ``"next"`` (the
-    following row). The first (or last) row gets nulls.
+    following row). The first (or last) row gets nulls. With ``busy_by``, the first
+    column of ``order``, days on which one entity has very many rows are cut further.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     df = _keyed(df, part)
-    in_day = Window.partitionBy(*_ENTITY, day).orderBy(*order)
+    df = df.withColumn("_range", F.lit(0)) if busy_by is None else _with_range(df, day, busy_by)
+    in_range = Window.partitionBy(*_ENTITY, day, "_range").orderBy(*order)
     shift = F.lag if direction == "prev" else F.lead
-    out = df.withColumn("_has_in_day", shift(F.lit(True), 1).over(in_day).isNotNull())
+    out = df.withColumn("_has_in_range", shift(F.lit(True), 1).over(in_range).isNotNull())
     for v in values:
-        out = out.withColumn(f"_in_{v}", shift(F.col(v), 1).over(in_day))
+        out = out.withColumn(f"_in_{v}", shift(F.col(v), 1).over(in_range))
     edge_pick = F.max_by if direction == "prev" else F.min_by
     order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    summary = df.groupBy(*_ENTITY, day).agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
-    across = Window.partitionBy(*_ENTITY).orderBy(day)
-    summary = summary.select(*_ENTITY, day, shift(F.col("_edge"), 1).over(across).alias("_cross"))
-    out = _join_summary(out, summary, day)
+    summary = df.groupBy(*_ENTITY, day, "_range").agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
+    across = Window.partitionBy(*_ENTITY).orderBy(day, "_range")
+    summary = summary.select(*_ENTITY, day, "_range", shift(F.col("_edge"), 1).over(across).alias("_cross"))
+    out = _join_summary(out, summary, day, "_range")
     for v in values:
         out = out.withColumn(
-            f"{prefix}{v}", F.when(F.col("_has_in_day"), F.col(f"_in_{v}")).otherwise(F.col(f"_cross.{v}"))
+            f"{prefix}{v}", F.when(F.col("_has_in_range"), F.col(f"_in_{v}")).otherwise(F.col(f"_cross.{v}"))
         )
-    return out.drop("_has_in_day", "_cross", *[f"_in_{v}" for v in values])
+    return out.drop("_has_in_range", "_range", "_cross", *[f"_in_{v}" for v in values])
 
 
 def with_sequence_number(df: DataFrame, part: str, day: str, order: Sequence[str], out: str) -> DataFrame:

@@ -15,13 +15,13 @@ from shoplens.functions.columns import with_scalars
 PARTS = 10_000
 
 
-def busy_keys(counts: DataFrame, key: str, rows: str) -> DataFrame:
+def busy_keys(counts: DataFrame, rows: str, *key: str) -> DataFrame:
     """Busy keys and their ``_slices``, from a table with each key's number of rows."""
     share = F.col(rows) * PARTS / F.col("_all")
     return (
-        with_scalars(counts.select(key, rows), counts.agg(F.sum(rows).alias("_all")))
+        with_scalars(counts.select(*key, rows), counts.agg(F.sum(rows).alias("_all")))
         .where(share >= 1)
-        .select(key, F.ceil(share).alias("_slices"))
+        .select(*key, F.ceil(share).alias("_slices"))
     )
 
 

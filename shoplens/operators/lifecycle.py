@@ -41,7 +41,7 @@ def _funnel_reach(
         source = F.min_by("traffic_source", F.when(is_entry, F.struct("event_ts", "event_id")))
         entered.append(source.alias("entry_source"))
     entry = ev.groupBy("user_id").agg(*entered).where(F.col("t1").isNotNull())
-    busy = busy_keys(entry, "user_id", "_n")
+    busy = busy_keys(entry, "_n", "user_id")
     reach = entry.drop("_n")
     prev = "t1"
     for i, step in enumerate(steps[1:], start=2):

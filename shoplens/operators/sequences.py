@@ -115,7 +115,7 @@ def first_purchase_event(events: DataFrame, purchase: str = "purchase") -> DataF
 
 def event_gaps(events: DataFrame) -> DataFrame:
     """For every event row: the previous row's date and type within the user, and days since."""
-    prev = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "prev", "last_")
+    prev = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "prev", "last_", "event_id")
     return prev.select(
         "user_id",
         "event_id",
@@ -129,7 +129,7 @@ def event_gaps(events: DataFrame) -> DataFrame:
 
 def next_event(events: DataFrame) -> DataFrame:
     """For every event row: the following row's type and date within the user, and days until it."""
-    nxt = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "next", "next_")
+    nxt = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "next", "next_", "event_id")
     return nxt.select(
         "user_id",
         "event_id",
@@ -166,7 +166,7 @@ def time_to_first_purchase(events: DataFrame, purchase: str = "purchase") -> Dat
         spread_join(
             known.select("user_id", "event_id", "event_ts"),
             firsts.select("user_id", "first_purchase_ts"),
-            "user_id", "event_id", busy_keys(firsts, "user_id", "_n"),
+            "user_id", "event_id", busy_keys(firsts, "_n", "user_id"),
         )
         .where(F.col("event_ts") < F.col("first_purchase_ts"))
         .groupBy("user_id")
