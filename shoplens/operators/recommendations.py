@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import type_is
 
 #: Products of one user that are paired with all their others in one task.
-SLICE = 1000
+SLICE = 200
 
 
 def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product") -> DataFrame:
@@ -26,12 +26,15 @@ def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product
         .distinct()
         .withColumn("_slices", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / SLICE))
     )
+    # Adaptive execution would gather these small inputs into few tasks, though the pairs they make are many.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one = views.select("user_id", "product", F.pmod(F.xxhash64("product"), "_slices").alias("_slice"))
     others = views.select(
         "user_id", F.col("product").alias("related_product"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     )
     pairs = (
-        one.join(others, ["user_id", "_slice"])
+        one.repartition(tasks, "user_id", "_slice")
+        .join(others.repartition(tasks, "user_id", "_slice"), ["user_id", "_slice"])
         .where(F.col("product") < F.col("related_product"))
         .groupBy("product", "related_product")
         .agg(F.count(F.lit(1)).alias("shared_users"))
