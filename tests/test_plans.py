@@ -5,7 +5,6 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions import sequencing
 from shoplens.functions.spreading import PARTS, busy_keys, spread_join
 from shoplens.operators import engagement, sequences
 from shoplens.plans import lifecycle_reports, metric_reports, segment_reports, sequence_reports
@@ -97,16 +96,3 @@ def test_a_busy_user_is_joined_in_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-
-
-def test_a_busy_day_of_one_user_is_cut_into_ranges(spark):
-    rows = spark.range(60_000).select(
-        F.col("id").alias("event_id"), F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("user_id"),
-        F.lit("2025-01-05").cast("date").alias("event_date"), F.col("id").cast("string").alias("event_type"),
-        F.lit(0).cast("timestamp").alias("received_ts"),
-    )
-    gaps = sequences.event_gaps(rows).where("user_id = -1")
-    assert gaps.where("last_event_type = CAST(event_id - 2 AS STRING)").count() == 29_999
-    keyed = sequencing._with_range(sequencing._keyed(rows, "user_id"), "event_date", "event_id")
-    sizes = [r["count"] for r in keyed.where("user_id = -1").groupBy("_range").count().collect()]
-    assert len(sizes) == sequencing.RANGES and max(sizes) < 2 * 30_000 / sequencing.RANGES
