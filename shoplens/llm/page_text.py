@@ -8,7 +8,9 @@ two ratios are smoothed over neighbouring paths in page order and multiplied, an
 paths above a threshold that follows from the page's own spread are content. The
 article is the smallest element that holds nearly all content, and it is returned
 whole, headings and short paragraphs included, except for parts that by their tag
-or name are never the article's text.
+are never the article's text, or stand beside it by their name. As layouts name
+wrappers after what they hold, a name or a form doesn't exclude an element with
+most of the page's content.
 """
 
 from __future__ import annotations
@@ -46,11 +48,12 @@ _INLINE = set(
 )
 #: Elements that are never part of the main text.
 _OTHER = set(
-    "head script style noscript template nav header footer aside form button select option textarea input "
-    "iframe object embed applet canvas svg math audio video map menu dialog fieldset noembed noframes title xmp".split()
+    "head script style noscript template nav header footer aside button select option textarea input "
+    "iframe object embed applet canvas svg math audio video map menu dialog noembed noframes title xmp".split()
 )
-#: Roles, and words in class names and ids, of boxes that are never part of the main text.
-_OTHER_ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
+#: Roles of boxes that are never part of the main text.
+_OTHER_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
+#: Words in class names and ids of boxes that stand beside the main text, unless they are wrapped around it.
 _OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice notification popup modal overlay "
@@ -59,6 +62,8 @@ _OTHER_NAMES = set(
 )
 #: Of these names, those that hold for an ``article`` element too.
 _OTHER_ARTICLES = set("ad ads advert advertisement sponsored promo comment comments reply replies related recommended teaser".split())
+#: Of these names, those of boxes that come after an article and can be longer than it.
+_AFTER_NAMES = set("comment comments disqus respond replies reply related recommended discussion feedback".split())
 #: A start tag ends open elements of these names, up to the nearest element of the second set.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -77,24 +82,32 @@ def _names(value: str) -> set[str]:
 
 
 def _is_other(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _OTHER or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if attributes.get("role", "").lower() in _OTHER_ROLES:
-        return True
+    return (
+        tag in _OTHER or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        or attributes.get("role", "").lower() in _OTHER_ROLES
+    )
+
+
+def _aside_names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """What tells that an element stands beside the main text, if it isn't wrapped around it."""
     if tag in ("html", "body", "main"):
-        return False
-    names = _names(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return bool(names & (_OTHER_ARTICLES if tag == "article" else _OTHER_NAMES))
+        return set()
+    names = _names(f"{attributes.get('class', '')} {attributes.get('id', '')}") & (_OTHER_ARTICLES if tag == "article" else _OTHER_NAMES)
+    return names | {"form"} if tag in ("form", "fieldset") or attributes.get("role", "").lower() == "form" else names
 
 
 class _Node:
-    __slots__ = ("tag", "path", "parent", "other", "linked", "held", "inside")
+    __slots__ = ("tag", "path", "parent", "other", "named", "after", "below", "at", "linked", "held", "own", "texts", "heads", "free", "over", "out", "inside")
 
-    def __init__(self, tag: str, path: int, parent: _Node | None, other: bool) -> None:
-        self.tag, self.path, self.parent = tag, path, parent
+    def __init__(self, tag: str, path: int, parent: _Node | None, other: bool, names: set[str] = frozenset(), at: int = 0) -> None:
+        self.tag, self.path, self.parent, self.at = tag, path, parent, at
+        self.named, self.after = bool(names), bool(names & _AFTER_NAMES)
+        self.below = self.after or (parent is not None and parent.below)
         self.other = other or (parent is not None and parent.other)
         self.linked = tag == "a" or (parent is not None and parent.linked)
-        self.held, self.inside = 0, False
+        self.free = not other and not names and (parent is None or parent.free)
+        self.held, self.own, self.texts, self.heads, self.over = 0, 0, 0, 0, 0
+        self.out = self.inside = False
 
 
 def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
@@ -105,8 +118,8 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
     text: list[str] = []
     bare = False
 
-    def enter(tag: str, label: str, other: bool) -> _Node:
-        nodes.append(_Node(tag, paths.setdefault((node.path, label), len(paths) + 1), node, other))
+    def enter(tag: str, label: str, other: bool, names: set[str] = frozenset()) -> _Node:
+        nodes.append(_Node(tag, paths.setdefault((node.path, label), len(paths) + 1), node, other, names, len(out)))
         return nodes[-1]
 
     def read(piece: str) -> None:
@@ -121,7 +134,7 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
             text.clear()
             if joined:
                 holder = node
-                while holder.tag in _INLINE and holder.parent:
+                while holder.tag in _INLINE and holder.parent and not holder.named:
                     holder = holder.parent
                 out.append((holder, joined, not bare))
             bare = False
@@ -135,17 +148,18 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
         if not tag:
             continue
         if match[1]:
-            up = node
+            up, named = node, node.named
             while up.parent and up.tag != tag:
                 up = up.parent
+                named = named or up.named
             if up.parent:
-                if tag not in _INLINE or up.other != up.parent.other:
+                if tag not in _INLINE or named or up.other != up.parent.other:
                     flush()
                 node = up.parent
             continue
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(match[3])} if match[3].strip(" /") else {}
-        other = _is_other(tag, attributes)
-        if tag in _INLINE and not other:
+        other, names = _is_other(tag, attributes), _aside_names(tag, attributes)
+        if tag in _INLINE and not other and not names:
             if tag == "br":
                 text.append(" ")
             if tag not in _VOID:
@@ -171,7 +185,7 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             at = end.start() if end else len(page)
         label = f"{tag}.{'.'.join(sorted(attributes['class'].split()))}" if attributes.get("class") else tag
-        node = enter(tag, label, other)
+        node = enter(tag, label, other, names)
     if not node.other and at < len(page):
         read(page[at:])
     flush()
@@ -198,6 +212,40 @@ def _content_paths(blocks: list[tuple[_Node, str, bool]]) -> set[int]:
     return {p for p, score in zip(length, fused) if score >= limit}
 
 
+def _leave_out(nodes: list[_Node], blocks: list[tuple[_Node, str, bool]]) -> None:
+    """Mark what stands beside the main text by its name.
+
+    These are boxes with half of the page's content or less, discussions and the
+    like that follow other content, and boxes without an article or a title on
+    pages that have an article elsewhere, as an article can be shorter than an advert.
+    """
+    paths = _content_paths(blocks)
+    content = [len(text) if node.path in paths else 0 for node, text, _ in blocks]
+    for (node, _, _), size in zip(blocks, content):
+        node.held += size
+        node.own += 0 if node.below else size
+        node.texts += 1
+    for node in reversed(nodes[1:]):  # parents come before their children
+        node.heads += node.tag in ("article", "main", "h1")
+        node.parent.held += node.held
+        node.parent.own += node.own
+        node.parent.texts += node.texts
+        node.parent.heads += node.heads
+    page, before, at = nodes[0], 0, 0
+    for node in nodes[1:]:  # articles around the node, itself among them
+        node.over = node.parent.over + (node.free and node.texts > 0 and node.tag in ("article", "main"))
+    articles = sum(node.over - node.parent.over for node in nodes[1:])
+    for node in nodes[1:]:
+        while at < node.at:
+            before += 0 if blocks[at][0].out else content[at]
+            at += 1
+        most = 2 * node.held > page.held if node.after or not page.own else 2 * node.own > page.own
+        elsewhere = articles > node.over and not node.heads
+        node.out = node.parent.out or (node.named and (not most or elsewhere or (node.after and before > 0)))
+    for node in nodes:
+        node.held = 0
+
+
 #: Elements that stand in an article but are not all of it.
 _PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "td", "pre"}
 
@@ -205,6 +253,9 @@ _PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "td", "pr
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty for a page without one."""
     nodes, blocks = _blocks(page or "")
+    if any(node.named for node in nodes) and blocks:
+        _leave_out(nodes, blocks)
+        blocks = [block for block in blocks if not block[0].out]
     if not blocks:
         return ""
     paths = _content_paths(blocks)
@@ -231,7 +282,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column:
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined in page order by one line feed. A null or empty
-    page, and one without text outside menus and the like, has an empty text.
+    page, and one with nothing but menus, headers and the like, has an empty text.
     Rows are independent, so repeated ids and null ids come back as they are.
     """
     others = [F.col(f"`{c}`") for c in pages.columns if c not in (id_column, html_column)]

@@ -31,6 +31,18 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ["div class='wrapper sidebar-right'", "form id=aspnet", "div class='post comments-open'", "span class=social"])
+def test_wrappers_named_after_their_parts(wrapper):
+    article = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    thread = f"<div class=comments><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>"
+    page = f"<div class=ad>Buy, now.</div><{wrapper}>{article}<div class=sidebar><p>Other, text.</p></div>{thread}</{wrapper.split()[0]}>"
+    assert main_text(page) == main_text(page + thread) == f"Title\n{LONG.strip()}"
+
+
+def test_adverts_longer_than_the_article():
+    assert main_text(f"<div class=ad>{LONG}</div><article><h1>Title</h1><p>Short.</p></article>") == "Title\nShort."
+
+
 def test_broken_pages_end(spark):
     pages = ["<a" * 50_000, '<a "' * 50_000, "<div>" * 50_000 + "deep", "</b>" * 50_000 + "x"]
     rows = spark.createDataFrame([(k, p, "x") for k, p in enumerate(pages)], "page_id long, html string, text string")
