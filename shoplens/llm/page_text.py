@@ -5,10 +5,11 @@ root (class names included, as sites tell their boxes apart by them). For every
 path, the text length and the punctuation per block are set against each other:
 articles have long, punctuated blocks, menus and notices short, bare ones. The
 two ratios are smoothed over neighbouring paths in page order and multiplied, and
-paths above a threshold that follows from the page's own spread are content. The
-article is the smallest element that holds nearly all content, and it is returned
-whole, headings and short paragraphs included, except for parts that by their tag
-are never the article's text, or stand beside it by their name. As layouts name
+paths above a threshold that follows from the page's own spread are content. All
+their blocks are returned, with the headings and short paragraphs that belong to
+them, except for parts that by their tag are never the article's text, or stand
+beside it by their name. An <article> or <main> with nearly all content is returned
+whole. As layouts name
 wrappers after what they hold, a name or a form doesn't exclude an element with
 most of the page's content.
 """
@@ -46,6 +47,11 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr "
     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that are part of the flow of text in the box around them.
+_FLOW = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that belong to the text between whose paragraphs they stand, in boxes of their own too.
+_INSERTS = {"pre", "blockquote", "figcaption", "caption", "td", "th", "dt", "dd"}
 #: Elements that are never part of the main text.
 _OTHER = set(
     "head script style noscript template nav header footer aside button select option textarea input "
@@ -97,7 +103,7 @@ def _aside_names(tag: str, attributes: dict[str, str]) -> set[str]:
 
 
 class _Node:
-    __slots__ = ("tag", "path", "parent", "other", "named", "after", "below", "at", "linked", "held", "own", "texts", "heads", "free", "over", "out", "inside")
+    __slots__ = ("tag", "path", "parent", "other", "named", "after", "below", "at", "linked", "held", "own", "texts", "heads", "free", "over", "out", "inside", "box")
 
     def __init__(self, tag: str, path: int, parent: _Node | None, other: bool, names: set[str] = frozenset(), at: int = 0) -> None:
         self.tag, self.path, self.parent, self.at = tag, path, parent, at
@@ -108,6 +114,7 @@ class _Node:
         self.free = not other and not names and (parent is None or parent.free)
         self.held, self.own, self.texts, self.heads, self.over = 0, 0, 0, 0, 0
         self.out = self.inside = False
+        self.box = parent.box if parent and (tag in _FLOW or tag in _INLINE) else id(self)
 
 
 def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
@@ -198,6 +205,10 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return (wide[:-2] + 2 * values + wide[2:]) / 4
 
 
+#: Length and punctuation from which a block counts as a full paragraph, so that one very long block doesn't hide others.
+_FULL = (200, 5)
+
+
 def _content_paths(blocks: list[tuple[_Node, str, bool]]) -> set[int]:
     """Paths whose blocks are long and punctuated for this page."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -206,6 +217,7 @@ def _content_paths(blocks: list[tuple[_Node, str, bool]]) -> set[int]:
         marks[node.path] += len(_PUNCTUATION.findall(text))
         count[node.path] += 1
     ratios = np.array([[length[p] / count[p], (1 + marks[p]) / count[p]] for p in length], dtype=float)
+    ratios = np.minimum(ratios, _FULL)
     smooth = _smooth(ratios[:, 0]) * _smooth(ratios[:, 1])
     fused = np.sqrt(smooth * ratios.prod(axis=1))
     limit = min(fused.std(), fused.max() / 2)
@@ -246,8 +258,26 @@ def _leave_out(nodes: list[_Node], blocks: list[tuple[_Node, str, bool]]) -> Non
         node.held = 0
 
 
-#: Elements that stand in an article but are not all of it.
-_PARTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "td", "pre"}
+def _chosen(blocks: list[tuple[_Node, str, bool]], paths: set[int]) -> list[bool]:
+    """Which blocks are the article's.
+
+    These are all blocks on content paths, and short ones that aren't links and
+    stand in the same box as such a block or as the title right before the first;
+    also tables, quotations and the like between them, and headings of what follows.
+    """
+    content = [node.path in paths for node, _, _ in blocks]
+    places = [k for k, own in enumerate(content) if own]
+    boxes = {blocks[k][0].box for k in places}
+    title = next((node for node, _, _ in reversed(blocks[: places[0]]) if node.tag in _HEADINGS), None)
+    if title and title.tag == "h1":
+        boxes.add(title.box)
+    chosen = [
+        content[k] or (not links and (node.box in boxes or (node.tag in _INSERTS and places[0] < k < places[-1])))
+        for k, (node, _, links) in enumerate(blocks)
+    ]
+    for k in range(len(blocks) - 2, -1, -1):
+        chosen[k] = chosen[k] or (blocks[k][0].tag in _HEADINGS and chosen[k + 1])
+    return chosen
 
 
 def main_text(page: str | None) -> str:
@@ -263,18 +293,12 @@ def main_text(page: str | None) -> str:
         node.held += len(text) if node.path in paths else 0
     for node in reversed(nodes[1:]):  # parents come before their children
         node.parent.held += node.held
-    article = next(n for n in reversed(nodes) if n.held >= 0.9 * nodes[0].held)
-    while article.parent and article.tag in _PARTS:
-        article = article.parent
-    named = article
-    while named and named.tag not in ("article", "main"):
-        named = named.parent
-    article = named or article
-    for node in nodes:
-        node.inside = node is article or (node.parent is not None and node.parent.inside)
-    return "\n".join(
-        text for node, text, links in blocks if node.inside and (named or node.path in paths or not links)
-    )
+    for node in nodes[1:]:
+        node.inside = node.parent.inside or node.tag in ("article", "main")
+    marked = sum(len(text) for node, text, _ in blocks if node.inside and node.path in paths)
+    if marked >= 0.9 * nodes[0].held:  # the page says itself where its article is
+        return "\n".join(text for node, text, _ in blocks if node.inside)
+    return "\n".join(text for (_, text, _), kept in zip(blocks, _chosen(blocks, paths)) if kept)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

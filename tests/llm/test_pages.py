@@ -43,6 +43,18 @@ def test_adverts_longer_than_the_article():
     assert main_text(f"<div class=ad>{LONG}</div><article><h1>Title</h1><p>Short.</p></article>") == "Title\nShort."
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div class=lead>{LONG}</div><div class=text>{LONG * 12}</div>", [LONG, LONG * 12]),
+        (f"<div><h1>Title</h1><p>Before.</p></div><ul>{f'<li>{LONG}' * 20}</ul>", ["Title", "Before.", *[LONG] * 20]),
+        (f"<div><p>{LONG}</p><p>Short.</p></div><div class=code><pre>x = 1</pre></div><div class=more>{f'<p>{LONG}</p>' * 15}</div>", [LONG, "Short.", "x = 1", *[LONG] * 15]),
+    ],
+)
+def test_text_beside_the_largest_box(page, text):
+    assert main_text(page).split("\n") == [block.strip() for block in text]
+
+
 def test_broken_pages_end(spark):
     pages = ["<a" * 50_000, '<a "' * 50_000, "<div>" * 50_000 + "deep", "</b>" * 50_000 + "x"]
     rows = spark.createDataFrame([(k, p, "x") for k, p in enumerate(pages)], "page_id long, html string, text string")
