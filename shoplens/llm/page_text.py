@@ -8,8 +8,8 @@ two ratios are smoothed over neighbouring paths in page order and multiplied, an
 paths above a threshold that follows from the page's own spread are content. All
 their blocks are returned, with the headings and short paragraphs that belong to
 them, except for parts that by their tag are never the article's text, or stand
-beside it by their name. An <article> or <main> with nearly all content is returned
-whole. As layouts name
+beside it by their name. An <article> or <main> with nearly all content keeps out
+what stands outside. As layouts name
 wrappers after what they hold, a name or a form doesn't exclude an element with
 most of the page's content.
 """
@@ -297,7 +297,7 @@ def main_text(page: str | None) -> str:
         node.inside = node.parent.inside or node.tag in ("article", "main")
     marked = sum(len(text) for node, text, _ in blocks if node.inside and node.path in paths)
     if marked >= 0.9 * nodes[0].held:  # the page says itself where its article is
-        return "\n".join(text for node, text, _ in blocks if node.inside)
+        blocks = [block for block in blocks if block[0].inside]
     return "\n".join(text for (_, text, _), kept in zip(blocks, _chosen(blocks, paths)) if kept)
 
 

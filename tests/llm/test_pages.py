@@ -55,6 +55,13 @@ def test_text_beside_the_largest_box(page, text):
     assert main_text(page).split("\n") == [block.strip() for block in text]
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_unnamed_boxes_in_the_article(tag):
+    links = "<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>"
+    page = f"<{tag}><h1>Title</h1>{links}<p>{LONG}</p><div class=x7><p>Buy shoes</p></div><p>Short.</p><p>{LONG}</p><div class=k2>Cheap flights</div>{links}</{tag}>"
+    assert main_text(page) == f"Title\n{LONG.strip()}\nShort.\n{LONG.strip()}"
+
+
 def test_broken_pages_end(spark):
     pages = ["<a" * 50_000, '<a "' * 50_000, "<div>" * 50_000 + "deep", "</b>" * 50_000 + "x"]
     rows = spark.createDataFrame([(k, p, "x") for k, p in enumerate(pages)], "page_id long, html string, text string")
