@@ -94,14 +94,14 @@ def _write(folder: str, most_bytes: int, date: str):
                 done.append((shard, number, name, f"pages-{shard:06d}-{number:05d}.warc.gz", records, size))
                 out = None
 
-        revisit, first = None, None  # the page that the next rows are, if a note came before it
+        revisit, first = None, None  # the page and digest that the next rows have, if a note came before them
         for batch in batches:
-            for own, page, note, url, payload in zip(*(batch.column(k) for k in range(5))):
-                own, page = own.as_py(), page.as_py()
+            for own, page, digest, note, url, payload in zip(*(batch.column(k) for k in range(6))):
+                own, page, digest = own.as_py(), page.as_py(), digest.as_py()
                 if note.is_valid:
-                    revisit, first = page, note.as_py()
+                    revisit, first = (page, digest), note.as_py()
                     continue
-                earlier = first if page is not None and page == revisit else None
+                earlier = first if page is not None and (page, digest) == revisit else None
                 member = _page_record(page, url.as_py(), payload.as_py().encode(), earlier, date)
                 if own != shard:
                     close()
@@ -156,11 +156,12 @@ def write_warc(
     store.create_dir(f"{root}/temporary", recursive=True)
     pages = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(html_column), F.lit("")).alias("html"))
 
-    slim = pages.select("id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary")).alias("digest"))
+    digest = F.sha1(F.col("html").cast("binary"))
+    slim = pages.select("id", F.octet_length("html").alias("size"), digest.alias("digest"))
     slim.write.parquet(f"{folder}/temporary/digests")
     slim = spark.read.parquet(f"{folder}/temporary/digests")
     firsts = slim.filter(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = slim.join(firsts, "digest").filter("id > first").select("id", "first").distinct()
+    revisits = slim.join(firsts, "digest").filter("id > first").select("id", "digest", "first").distinct()
 
     rows, size = slim.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = int(size // SHARD_BYTES) + 1
@@ -172,12 +173,12 @@ def write_warc(
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids.fillna(-(2**63)).to_numpy(), side="right"))
 
-    # Notes of what a page refers to sort before the page, so pages are shuffled once.
+    # Notes of what a page's payload refers to sort before the rows with that page and payload, so pages are shuffled once.
     notes = revisits.withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")})
     records = (
-        pages.withColumn("first", F.lit(None).cast("long")).unionByName(notes)
-        .select(shard_of("id").alias("shard"), "id", "first", "url", "html")
-        .repartitionById(shards, "shard").sortWithinPartitions("shard", "id", F.col("first").desc_nulls_last(), "url", "html")
+        pages.withColumns({"digest": digest, "first": F.lit(None).cast("long")}).unionByName(notes)
+        .select(shard_of("id").alias("shard"), "id", "digest", "first", "url", "html")
+        .repartitionById(shards, "shard").sortWithinPartitions("shard", "id", "digest", F.col("first").desc_nulls_last(), "url", "html")
     )
     records.mapInArrow(_write(folder, most_bytes, date), _MANIFEST).write.parquet(f"{folder}/temporary/files")
     written = spark.read.parquet(f"{folder}/temporary/files")

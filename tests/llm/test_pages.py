@@ -87,6 +87,13 @@ def test_archive_round_trip(spark, scratch, monkeypatch):
         assert (r.record_type, r.refers_to, r.payload) == (("response", None, text or "") if first == page else ("revisit", first, None))
 
 
+def test_archive_keeps_every_payload_of_a_repeated_id(spark, scratch):
+    rows = [(1, "same"), (2, "same"), (2, "own"), (2, "other"), (3, "other"), (3, "same"), (3, "third")]
+    write_warc(spark.createDataFrame([(k, "http://x.example/", t) for k, t in rows], "page_id long, url string, html string"), f"file://{scratch}/twice")
+    found = sorted((r.id, r.payload or "", r.refers_to or 0) for r in read_warc(spark, f"file://{scratch}/twice").collect())
+    assert found == [(1, "same", 0), (2, "", 1), (2, "other", 0), (2, "own", 0), (3, "", 1), (3, "", 2), (3, "third", 0)]
+
+
 def test_toxicity_on_unseen_spellings(spark):
     draw = np.random.Generator(np.random.PCG64(1))
     word = lambda: "".join(draw.choice(list("abcdefgh"), 5))
