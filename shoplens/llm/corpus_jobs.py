@@ -87,7 +87,7 @@ def chat_format_report(turns: DataFrame) -> DataFrame:
 
 def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts within its text and whether the quality rules keep it."""
-    return rate_documents(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return rate_documents(_table(spark, tables_dir, "documents")).drop("text").withColumnRenamed("id", "doc_id")
 
 
 def run_vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

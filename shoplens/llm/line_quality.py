@@ -1,4 +1,4 @@
-"""Quality rules for texts: counts within a text, and lines that recur across a host, in Spark expressions only."""
+"""Quality rules for texts: counts within a text, and removal of lines that recur across a host, in Spark expressions only."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
+def _even(line: Column) -> Column:
+    """A line with white space and case evened out."""
+    return F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")))
+
+
 def _repeated_words(words: Column) -> Column:
     """Words in any window of five words that the text holds twice or more."""
     windows = F.when(
@@ -60,11 +65,12 @@ def rate_documents(
     least_words: int = 10,
     most_repeated_percent: int = 20,
 ) -> DataFrame:
-    """Word, symbol and repetition counts of every text, and whether it should stay.
+    """Every text without its host's lines, its word, symbol and repetition counts, and whether it should stay.
 
     Returns one row per input row: ``id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``n_host_words`` (words on
-    lines that recur across the host), ``base_failed`` and ``kept``.
+    lines that recur across the host), ``base_failed``, ``kept`` and ``text``, which
+    is the text without those lines; the counts are those of the whole text.
 
     A line counts as the host's own, not the text's, if more than ``line_share``
     of the host's texts hold it, and ``least_documents`` or more; lines compare by
@@ -73,7 +79,7 @@ def rate_documents(
     counts within it fail (``base_failed``), or if less than ``least_left`` of its
     words or fewer than ``least_words`` are left without such lines.
 
-    Null and empty texts have no words and fail. Rows without a host form one
+    Null and empty texts have no words and fail; their ``text`` is empty. Rows without a host form one
     host. Rows are rated one by one, so repeated and null ids do no harm.
     """
     spark = docs.sparkSession
@@ -84,13 +90,14 @@ def rate_documents(
     lines = F.filter(F.split("text", "\n"), lambda line: _without(line, _SPACES) != "")
 
     def counted(line: Column) -> Column:
-        even = F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")))
+        even = _even(line)
         return F.struct(F.xxhash64(even).alias("line"), (F.length(even) - F.length(_without(even, " ")) + 1).alias("words"))
 
     rated = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
         "host",
+        "text",
         F.xxhash64("text").alias("content"),
         F.length(_without(F.col("text"), _SPACES)).cast("long").alias("word_chars"),
         (F.length("text") - F.length(_without(F.col("text"), _SYMBOLS))).cast("long").alias("n_symbols"),
@@ -101,7 +108,7 @@ def rate_documents(
         ).alias("words"),
         F.transform(lines, counted).alias("lines"),
     )
-    rated.write.parquet(f"{folder}/rated")
+    rated.write.parquet(f"{folder}/rated", compression="zstd")
     rated = spark.read.parquet(f"{folder}/rated")
 
     hosts = rated.groupBy("host").agg(F.approx_count_distinct("content", 0.02).alias("texts"))
@@ -115,8 +122,9 @@ def rate_documents(
     common = common.select(F.col("host").alias("of_host"), F.col("line").alias("of_line"))
     lost = (
         held.join(common, (F.col("line") == F.col("of_line")) & F.col("host").eqNullSafe(F.col("of_host")))
-        .groupBy("row").agg(F.sum("words").alias("lost"))
+        .groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("lost_lines"))
     )
+    own_lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(_even(line))))
     n_words, n_repeated = F.col("words.n_words"), F.col("words.n_repeat_words")
     lost_words = F.coalesce("lost", F.lit(0))
     left = n_words - lost_words
@@ -131,4 +139,5 @@ def rate_documents(
         lost_words.cast("long").alias("n_host_words"),
         failed.alias("base_failed"),
         (~failed & (left >= least_words) & (left >= least_left * n_words)).alias("kept"),
+        F.when(F.col("lost_lines").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n")).alias("text"),
     )

@@ -136,6 +136,14 @@ def test_lines_of_a_host_are_not_the_texts_own(spark):
     assert not kept[30] and all(kept[k] for k in kept if k != 30)  # copies don't make boilerplate
 
 
+def test_lines_of_a_host_are_removed(spark):
+    menu = "Home  about\tcontact"
+    texts = [f"{menu}\nfirst {k}\n\n{menu.upper()} \n last {k}" for k in range(30)] + ["its own\n\n text", None]
+    rows = [(k, t, h) for h in ("h", None) for k, t in enumerate(texts)] + [(99, menu, "elsewhere")]
+    found = {(r.id, r.text) for r in rate_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {(k, f"first {k}\n\n last {k}") for k in range(30)} | {(30, "its own\n\n text"), (31, ""), (99, menu)}
+
+
 def test_chats_read_back(spark):
     # Made-up turns that imitate control strings and escapes.
     turns = [
