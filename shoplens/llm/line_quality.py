@@ -111,7 +111,7 @@ def rate_documents(
     rated.write.parquet(f"{folder}/rated", compression="zstd")
     rated = spark.read.parquet(f"{folder}/rated")
 
-    hosts = rated.groupBy("host").agg(F.approx_count_distinct("content", 0.02).alias("texts"))
+    hosts = rated.groupBy("host", "content").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("texts"))
     held = rated.select("row", "host", "content", F.explode("lines").alias("own")).select("row", "host", "content", "own.*")
     common = (
         held.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))

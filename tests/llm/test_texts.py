@@ -1,6 +1,7 @@
 """Operators on texts against brute-force versions, on small made-up rows with odd ones among them."""
 
 import collections
+import functools
 import random
 
 import pytest
@@ -144,6 +145,18 @@ def test_lines_of_a_host_are_removed(spark):
     assert found == {(k, f"first {k}\n\n last {k}") for k in range(30)} | {(30, "its own\n\n text"), (31, ""), (99, menu)}
 
 
+def test_line_share_is_exact(spark):
+    # In each host, 50 texts share a line: 5% of 1000 texts, which is not more than the limit, or of 999, which is.
+    host = lambda n: F.when(F.col("id") % n < 50, F.concat(F.lit("shared line\n"), F.col("id").cast("string"))).otherwise(F.col("id").cast("string"))
+    docs = [
+        spark.range(k * n, (k + 1) * n).select(F.col("id").alias("doc_id"), host(n).alias("text"), F.lit(f"{n}-{k}").alias("source"))
+        for n in (999, 1000) for k in range(5)
+    ]
+    found = rate_documents(functools.reduce(lambda a, b: a.union(b), docs), least_words=1)
+    counts = found.filter("n_host_words > 0").count()
+    assert counts == 5 * 50
+
+
 def test_chats_read_back(spark):
     # Made-up turns that imitate control strings and escapes.
     turns = [
