@@ -28,8 +28,10 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Payload in one shard, on average, and ids drawn for each shard to find where to cut.
+#: Least payload in one shard, on average, and ids drawn for each shard to find where to cut.
 SHARD_BYTES = 48 << 20
+#: Payload in one shard, in file limits: pages shrink to a half or less, so that a shard usually spans several files.
+SHARD_FILES = 6
 DRAWS = 64
 
 _MANIFEST = "shard int, file int, temporary string, name string, records long, bytes long"
@@ -139,14 +141,15 @@ def write_warc(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
-    most_bytes: int = 1 << 30,
+    most_bytes: int = 8 << 20,
     least_revisit_bytes: int = 0,
     date: str = "2025-01-01T00:00:00Z",
 ) -> DataFrame:
     """Write one record per row below ``folder`` (new, on storage that all tasks share) and return the manifest.
 
     The manifest has the files' names, records and sizes, and is stored beside
-    them as ``manifest``. Payloads are UTF-8; a null page is empty. Pages with
+    them as ``manifest``. Files have up to ``most_bytes``, or a single larger record;
+    a task writes several of them, so large files suit large archives only. Payloads are UTF-8; a null page is empty. Pages with
     equal payloads of ``least_revisit_bytes`` or more refer to the one with the
     smallest id; rows that repeat that id are stored in full too, and so are rows
     without an id. An empty table gives an empty manifest. Other columns are ignored.
@@ -164,7 +167,7 @@ def write_warc(
     revisits = slim.join(firsts, "digest").filter("id > first").select("id", "digest", "first").distinct()
 
     rows, size = slim.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shards = int(size // SHARD_BYTES) + 1
+    shards = int(size // max(SHARD_BYTES, SHARD_FILES * most_bytes)) + 1
     every = max(1, rows // (shards * DRAWS))
     drawn = slim.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id").distinct().toPandas()["id"].dropna().sort_values().to_numpy()
     cuts = drawn[len(drawn) * np.arange(1, shards) // shards] if len(drawn) else np.zeros(0, dtype=np.int64)

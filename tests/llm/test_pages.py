@@ -94,6 +94,15 @@ def test_archive_keeps_every_payload_of_a_repeated_id(spark, scratch):
     assert found == [(1, "same", 0), (2, "", 1), (2, "other", 0), (2, "own", 0), (3, "", 1), (3, "", 2), (3, "third", 0)]
 
 
+def test_shards_span_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("shoplens.llm.warc_archive.SHARD_BYTES", 1)
+    draw = np.random.Generator(np.random.PCG64(4))
+    pages = spark.createDataFrame([(k, "http://x.example/", draw.bytes(300).hex()) for k in range(80)], "page_id long, url string, html string")
+    files = write_warc(pages, f"file://{scratch}/files", most_bytes=2000).collect()
+    shards = {r.shard for r in files}
+    assert len(shards) > 1 and len(files) > 2 * len(shards) and max(r.bytes for r in files) <= 2000
+
+
 def test_toxicity_on_unseen_spellings(spark):
     draw = np.random.Generator(np.random.PCG64(1))
     word = lambda: "".join(draw.choice(list("abcdefgh"), 5))
