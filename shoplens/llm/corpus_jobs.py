@@ -6,16 +6,21 @@ the operators underneath return the texts, spans and files themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.centroid_clusters import cluster_vectors
 from shoplens.llm.chat_format import format_chats, read_learned, read_turns
 from shoplens.llm.length_batches import batch_by_length
 from shoplens.llm.line_quality import rate_documents
 from shoplens.llm.near_duplicates import near_duplicate_classes
 from shoplens.llm.page_text import extract_main_text
 from shoplens.llm.passage_repeats import remove_repeated_passages
+from shoplens.llm.periodic_runs import collapse_runs
 from shoplens.llm.source_mixing import mix_sources
+from shoplens.llm.token_files import read_tokens, write_tokens
 from shoplens.llm.toxicity import fit_toxicity, score_toxicity
 from shoplens.llm.vector_duplicates import vector_duplicate_classes
 from shoplens.llm.warc_archive import read_warc, write_warc
@@ -112,3 +117,40 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its length, the length it is padded to, and its batch."""
     return batch_by_length(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the one with most periods, and digests of all runs and of the text without them."""
+    run = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    more = lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best)
+    return collapse_runs(docs.select("doc_id", "text")).select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        F.aggregate("runs", F.get("runs", F.lit(0)), more).alias("best"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(run(r), F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its place and length in newly written token files, and a checksum of its ids, read back from the files."""
+    folder = work_dir(spark, "tokens")
+    write_tokens(_table(spark, tables_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_tokens(spark, folder).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def run_centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its cluster and distance, the sums of distances, and a digest of its centroid."""
+    assigned, clusters = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    about = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"),
+    )
+    return assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
