@@ -16,6 +16,7 @@ written by Spark's commit, so files of lost or repeated tasks stay unread.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
@@ -24,21 +25,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import open_folder
-from shoplens.llm.words import slices
+from shoplens.llm.words import slices, split_words
 
 HEADER = b"tokens\n"
 NO_ID = -(2**63)
-#: Different pieces of text whose token ids a task remembers, in characters.
-MEMORY_CHARS = 16 << 20
+#: Different pieces of text whose token ids a task remembers.
+MEMORY_PIECES = 500_000
 
-_SPACE = "\\x09-\\x0D\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Last bytes of white space outside ASCII, whose first byte is C2, E1, E2 or E3.
+_WIDE_SPACE = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
 _INDEX = "id long, part int, number int, file string, offset long, place long, n_tokens long"
 _SEQUENCE = "id long, start long, n_tokens long, token_ids binary"
 
@@ -49,7 +52,7 @@ def _masked(data: bytes) -> int:
 
 
 def _splits_at_spaces(tokenizer: str) -> bool:
-    """Whether no token reaches from a character into white space after it, whatever the text."""
+    """Whether no token reaches from a character into white space after it, or from a letter into punctuation."""
     parts = json.loads(tokenizer)
     split = parts["pre_tokenizer"] or {}
     plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
@@ -57,45 +60,75 @@ def _splits_at_spaces(tokenizer: str) -> bool:
     return bool(plain and alone and not any(parts[k] for k in ("normalizer", "truncation", "padding")))
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before white space and between ASCII letters and punctuation; the pieces, and each text's first one."""
+    words = split_words(texts)
+    data, ends = words.data, words.ends
+    behind = lambda k: data[np.maximum(ends - k, 0)]
+    wide = _WIDE_SPACE[behind(1)] & ((behind(2) == 0xC2) | ((behind(3) >= 0xE1) & (behind(3) <= 0xE3)))
+    control = (behind(1) >= 0x1C) & (behind(1) <= 0x1F)
+    marks = np.zeros(len(data) + 1, dtype=bool)
+    marks[1:-1] = _LETTER[data[:-1]] & ~_LETTER[data[1:]] & (data[1:] < 0x80)
+    marks[ends] = ~(wide | control)
+    marks[words.offsets] = True
+    cuts = np.flatnonzero(marks)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, words.offsets)
+
+
 class Encoder:
     """Encodes whole texts to the bytes of their token ids.
 
-    Where the tokenizer allows it, texts are cut before white space and each
-    different piece is encoded once; that gives the same ids.
+    Where the tokenizer allows it, texts are cut into pieces that share no token and
+    each different piece is encoded once; that gives the same ids.
     """
 
     def __init__(self, tokenizer: str, width: int):
         self._tokenizer = tokenizers.Tokenizer.from_str(tokenizer)
-        self._by_piece, self._kind, self._known, self._size = _splits_at_spaces(tokenizer), f"<u{width}", {}, 0
+        self._by_piece, self._letter, self._known = _splits_at_spaces(tokenizer), {2: "H", 4: "I"}[width], {}
+        self._added = "|".join(re.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]) or "$^"
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self._kind).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), 10_000):
+            for encoded in self._tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
+                ids = encoded.ids
+                yield struct.pack(f"<{len(ids)}{self._letter}", *ids)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The token ids of texts of up to 2 GB altogether; null is refused."""
         if not self._by_piece:
-            yield from self._ids(texts)
-            return
-        for text in texts:
-            pieces = _PIECE.findall(text)
-            new = [*set(pieces).difference(self._known)]
-            if self._size > MEMORY_CHARS:
-                self._known, self._size, new = {}, 0, [*set(pieces)]
-            self._known.update(zip(new, self._ids(new)))
-            self._size += sum(map(len, new))
-            yield b"".join(map(self._known.__getitem__, pieces))
+            return [*self._ids(texts.to_pylist())]
+        special = pc.match_substring_regex(texts, self._added)  # texts with an added token's string stay whole
+        pieces, first = _pieces(pc.if_else(special, "", texts))
+        pieces = pieces.dictionary_encode()
+        different = pieces.dictionary.to_pylist()
+        new = [p for p in different if p not in self._known]
+        if len(self._known) + len(new) > MEMORY_PIECES:
+            self._known, new = {}, different
+        self._known.update(zip(new, self._ids(new)))
+        joined = pa.array([self._known[p] for p in different], pa.large_binary()).take(pieces.indices)
+        _, offsets, data = joined.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64)[first]
+        data = memoryview(data or b"")
+        found = [bytes(data[low:high]) for low, high in zip(ends, ends[1:])]
+        rows = np.flatnonzero(special)
+        for row, ids in zip(rows, self._ids(texts.take(pa.array(rows)).to_pylist())):
+            found[row] = ids
+        return found
 
 
 def _write(folder: str, tokenizer: str, width: int, end: int | None, most_bytes: int):
     last = b"" if end is None else end.to_bytes(width, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         store, root = open_folder(folder)
         encoder, part = Encoder(tokenizer, width), TaskContext.get().partitionId()
         out, number, name, offset, place = None, -1, "", 0, 0
         try:
             for batch in slices(batches, "text"):
                 rows = []
-                for id_, body in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                for id_, body in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"))):
                     tokens = (len(body) + len(last)) // width
                     body = struct.pack("<q", NO_ID if id_ is None else id_) + body + last
                     length = struct.pack("<Q", len(body))

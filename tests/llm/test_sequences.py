@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def test_encoding_by_pieces_changes_nothing(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = Encoder(file.read(), 2)
     whole = tokenizers.Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(b, "<u2").tolist() for b in encoder.encode(texts)] == [e.ids for e in whole]
+    assert [np.frombuffer(b, "<u2").tolist() for b in encoder.encode(pa.array(texts))] == [e.ids for e in whole]
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
@@ -79,7 +80,8 @@ def test_token_files_read_back(spark, scratch, name):
     index = write_tokens(docs, f"{scratch}/tokens", path, end_id=2, most_bytes=20_000)
     assert index.select("file").distinct().count() > 3
     found = sorted(read_tokens(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
-    encode = lambda text: [*tokenizers.Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 2]
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    encode = lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
     ids = [np.frombuffer(r.token_ids, "<u4").tolist() for r in found]
     assert [r.id for r in found] == [None, *sorted(r[0] for r in rows if r[0] is not None)]
     assert [r.start for r in found] == [sum(map(len, ids[:k])) for k in range(len(ids))]
