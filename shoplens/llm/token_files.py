@@ -22,6 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from shoplens.llm.words import slices, split_words
 
 HEADER = b"tokens\n"
 NO_ID = -(2**63)
-#: Different pieces of text whose token ids a task remembers.
+#: Different pieces of text whose token ids a worker remembers.
 MEMORY_PIECES = 500_000
 
 #: Last bytes of white space outside ASCII, whose first byte is C2, E1, E2 or E3.
@@ -117,13 +118,17 @@ class Encoder:
         return found
 
 
+#: A worker's tasks share one encoder and what it remembers.
+_encoder = lru_cache(maxsize=1)(Encoder)
+
+
 def _write(folder: str, tokenizer: str, width: int, end: int | None, most_bytes: int):
     last = b"" if end is None else end.to_bytes(width, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         store, root = open_folder(folder)
-        encoder, part = Encoder(tokenizer, width), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer, width), TaskContext.get().partitionId()
         out, number, name, offset, place = None, -1, "", 0, 0
         try:
             for batch in slices(batches, "text"):
