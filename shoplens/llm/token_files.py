@@ -118,8 +118,10 @@ class Encoder:
         return found
 
 
-#: A worker's tasks share one encoder and what it remembers.
-_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, width: int) -> Encoder:
+    """One encoder for all tasks of a worker, with what it remembers."""
+    return Encoder(tokenizer, width)
 
 
 def _write(folder: str, tokenizer: str, width: int, end: int | None, most_bytes: int):
