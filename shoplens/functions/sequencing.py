@@ -29,16 +29,16 @@ def _keyed(df: DataFrame, part: str) -> DataFrame:
     )
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, day: str) -> DataFrame:
-    added = [c for c in summary.columns if c not in (*_ENTITY, day)]
+def _join_summary(df: DataFrame, summary: DataFrame, *day: str) -> DataFrame:
+    added = [c for c in summary.columns if c not in (*_ENTITY, *day)]
     kept = [c for c in df.columns if c not in _ENTITY]
-    return df.join(summary, [*_ENTITY, day], "left").select(*kept, *added)
+    return df.join(summary, [*_ENTITY, *day], "left").select(*kept, *added)
 
 
 def with_neighbor(
     df: DataFrame,
     part: str,
-    day: str,
+    day: str | Sequence[str],
     order: Sequence[str | Column],
     values: Sequence[str],
     direction: str = "prev",
@@ -48,22 +48,23 @@ def with_neighbor(
 
     Rows of each ``part`` value are ordered by ``day`` then ``order``;
     ``direction`` is ``"prev"`` (the preceding row) or ``"next"`` (the
-    following row). The first (or last) row gets nulls.
+    following row). The first (or last) row gets nulls. ``day`` can be several
+    columns, such as a day and a slice of it, if they are in the rows' order.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
-    df = _keyed(df, part)
-    in_day = Window.partitionBy(*_ENTITY, day).orderBy(*order)
+    df, days = _keyed(df, part), [day] if isinstance(day, str) else [*day]
+    in_day = Window.partitionBy(*_ENTITY, *days).orderBy(*order)
     shift = F.lag if direction == "prev" else F.lead
     out = df.withColumn("_has_in_day", shift(F.lit(True), 1).over(in_day).isNotNull())
     for v in values:
         out = out.withColumn(f"_in_{v}", shift(F.col(v), 1).over(in_day))
     edge_pick = F.max_by if direction == "prev" else F.min_by
     order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    summary = df.groupBy(*_ENTITY, day).agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
-    across = Window.partitionBy(*_ENTITY).orderBy(day)
-    summary = summary.select(*_ENTITY, day, shift(F.col("_edge"), 1).over(across).alias("_cross"))
-    out = _join_summary(out, summary, day)
+    summary = df.groupBy(*_ENTITY, *days).agg(edge_pick(F.struct(*values), order_key).alias("_edge"))
+    across = Window.partitionBy(*_ENTITY).orderBy(*days)
+    summary = summary.select(*_ENTITY, *days, shift(F.col("_edge"), 1).over(across).alias("_cross"))
+    out = _join_summary(out, summary, *days)
     for v in values:
         out = out.withColumn(
             f"{prefix}{v}", F.when(F.col("_has_in_day"), F.col(f"_in_{v}")).otherwise(F.col(f"_cross.{v}"))

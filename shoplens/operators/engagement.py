@@ -92,44 +92,32 @@ def daily_viewer_conversion(
     """Share of a day's viewers who purchase strictly after their first view that day.
 
     With ``horizon_days`` the purchase must come no more than that many days
-    after the first view; it may fall on a later day. For each first view the
-    plan finds the *next* purchase after it rather than pairing views with
-    purchases: within the same user and day by a window over that day's rows,
-    and otherwise from the user's first purchase on a later day, read from a
-    per-user-day summary. Work is split by (user, day), so a very active user
-    is spread over as many tasks as they have active days.
+    after the first view; it may fall on a later day. Each user's day is reduced
+    to its first view and its first and last purchase before any shuffle, so a
+    very active user costs no more than others. A purchase later on the same day
+    is within any horizon of a day or more; only shorter ones look at single purchases.
     """
     known = events.where(F.col("user_id").isNotNull())
-    first_views = (
-        known.where(type_is(view))
-        .groupBy("user_id", "event_date")
-        .agg(F.min("event_ts").alias("ts"))
-        .withColumn("_is_view", F.lit(True))
-    )
-    purchases = known.where(type_is(purchase)).select(
-        "user_id", "event_date", F.col("event_ts").alias("ts"), F.lit(False).alias("_is_view")
-    )
-    # Purchases at the same instant sort before the view, so they are not "after" it.
-    same_day = Window.partitionBy("user_id", "event_date").orderBy(F.desc("ts"), F.desc("_is_view"))
-    same_day = same_day.rowsBetween(Window.unboundedPreceding, -1)  # a frame that grows; one that shrinks is read anew per row
-    timeline = first_views.unionByName(purchases).withColumn(
-        "_next_same_day", F.min(F.when(~F.col("_is_view"), F.col("ts"))).over(same_day)
-    )
-    day_summary = timeline.groupBy("user_id", "event_date").agg(
-        F.min(F.when(~F.col("_is_view"), F.col("ts"))).alias("_day_first")
+    viewed, bought = F.when(type_is(view), F.col("event_ts")), F.when(type_is(purchase), F.col("event_ts"))
+    days = known.groupBy("user_id", "event_date").agg(
+        F.min(viewed).alias("_viewed"), F.min(bought).alias("_first"), F.max(bought).alias("_last")
     )
     later_days = Window.partitionBy("user_id").orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
-    next_day_purchase = day_summary.select(
-        "user_id", "event_date", F.min("_day_first").over(later_days).alias("_next_later_day")
-    )
-    views = (
-        timeline.where(F.col("_is_view"))
-        .join(next_day_purchase, ["user_id", "event_date"], "left")
-        .withColumn("_next", F.coalesce("_next_same_day", "_next_later_day"))
-    )
-    converted = F.col("_next").isNotNull()
+    views = days.where(F.col("_viewed").isNotNull() | F.col("_first").isNotNull()).withColumn(
+        "_next", F.min("_first").over(later_days)
+    ).where(F.col("_viewed").isNotNull())
+    converted = (F.col("_last") > F.col("_viewed")) | F.col("_next").isNotNull()
     if horizon_days is not None:
-        converted = converted & (micros_between("_next", "ts") <= F.lit(int(horizon_days * MICROS_PER_DAY)))
+        within = lambda ts: micros_between(ts, "_viewed") <= F.lit(int(horizon_days * MICROS_PER_DAY))
+        same_day = F.col("_last") > F.col("_viewed")
+        if horizon_days < 1:
+            purchases = known.where(type_is(purchase)).select("user_id", "event_date", "event_ts")
+            soon = purchases.join(days.select("user_id", "event_date", "_viewed"), ["user_id", "event_date"]).where(
+                (F.col("event_ts") > F.col("_viewed")) & within("event_ts")
+            )
+            soon = soon.select("user_id", "event_date").distinct().withColumn("_soon", F.lit(True))
+            views, same_day = views.join(soon, ["user_id", "event_date"], "left"), F.col("_soon")
+        converted = F.coalesce(same_day, F.lit(False)) | within("_next")
     counts = views.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("view_users"),
         F.count(F.when(converted, True)).alias("converted_users"),
@@ -262,17 +250,6 @@ SELECT traffic_source, COUNT(*) AS purchase_count FROM user_events
 WHERE event_type = 'purchase' GROUP BY traffic_source
 """
 
-SOURCE_CONVERSION_SQL = """
-SELECT traffic_source, coalesce(len(viewers), 0) AS view_users, coalesce(len(buyers), 0) AS purchase_users,
-       if(len(viewers) > 0, coalesce(len(buyers), 0)::DOUBLE / len(viewers), NULL) AS purchase_conversion_rate
-FROM (
-  SELECT traffic_source,
-         list_distinct(list(user_id) FILTER (event_type = 'view' AND user_id IS NOT NULL)) AS viewers,
-         list_distinct(list(user_id) FILTER (event_type = 'purchase' AND user_id IS NOT NULL)) AS buyers
-  FROM user_events GROUP BY traffic_source
-)
-"""
-
 SOURCE_PERFORMANCE_SQL = """
 WITH did AS (SELECT DISTINCT traffic_source, user_id, event_type FROM user_events),
 users AS (

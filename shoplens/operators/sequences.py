@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import day_gap, type_is, utc_hour_start, whole_seconds_between
 from shoplens.functions.sequencing import with_neighbor, with_running_sum, with_sequence_number
-from shoplens.functions.spreading import busy_keys, spread_join
+from shoplens.functions.spreading import busy_keys, spread_join, with_slices
 from shoplens.operators.cleaning import once_per_event
 
 ORDER_KEY = ("order_id", "updated_at")
@@ -115,7 +115,8 @@ def first_purchase_event(events: DataFrame, purchase: str = "purchase") -> DataF
 
 def event_gaps(events: DataFrame) -> DataFrame:
     """For every event row: the previous row's date and type within the user, and days since."""
-    prev = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "prev", "last_")
+    events = with_slices(events, "user_id", "event_date", "event_id")
+    prev = with_neighbor(events, "user_id", ["event_date", "_slice"], EVENT_KEY, ["event_date", "event_type"], "prev", "last_")
     return prev.select(
         "user_id",
         "event_id",
@@ -129,7 +130,8 @@ def event_gaps(events: DataFrame) -> DataFrame:
 
 def next_event(events: DataFrame) -> DataFrame:
     """For every event row: the following row's type and date within the user, and days until it."""
-    nxt = with_neighbor(events, "user_id", "event_date", EVENT_KEY, ["event_date", "event_type"], "next", "next_")
+    events = with_slices(events, "user_id", "event_date", "event_id")
+    nxt = with_neighbor(events, "user_id", ["event_date", "_slice"], EVENT_KEY, ["event_date", "event_type"], "next", "next_")
     return nxt.select(
         "user_id",
         "event_id",

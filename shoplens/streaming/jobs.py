@@ -252,7 +252,7 @@ def _write_hours(session: SparkSession, out_dir: str, after_micros: int | None,
     start = F.unix_micros("hour_start")
     fresh = counted
     if after_micros is not None:
-        fresh = fresh.where(F.col("day") >= F.timestamp_micros(F.lit(after_micros)).cast("date")).where(start >= F.lit(after_micros))
+        fresh = fresh.where(F.col("day") >= utc_date(F.timestamp_micros(F.lit(after_micros)))).where(start >= F.lit(after_micros))
     if upto_micros is not None:
         fresh = fresh.where(start < F.lit(upto_micros))
     days = _values(fresh, "day")

@@ -180,3 +180,32 @@ def test_amount_rank_ties_leave_gaps_and_nulls_rank_last(spark):
     data = [(i, 1, day, a, "completed", at) for i, a in enumerate(amounts)] + [(99, None, day, Decimal("1.00"), "x", at)]
     got = dict(rows(sequences.order_amount_rank(spark.createDataFrame(data, SHOP_ORDERS)), "order_id", "amount_rank"))
     assert got == {6: 1, 0: 2, 1: 2, 2: 4, 5: 5, 4: 6, 3: 7, 99: 1}
+
+
+def test_source_conversion_counts_users_once(shop):
+    _, _, events = shop
+    found = engagement.source_conversion(events, view="view_product")
+    assert rows(found, "traffic_source", "view_users", "purchase_users", "purchase_conversion_rate") == [
+        ("organic", 1, 1, 1.0), ("paid", 1, 2, 2.0), (None, 0, 1, None)
+    ]
+
+
+def test_high_value_profiles_are_strictly_above_and_keep_buyers_without_profile(shop):
+    users, orders, _ = shop
+    found = customers.high_value_profiles(users, orders, Decimal("199.99"))
+    assert rows(found, "user_id", "country", "device", "total_amount", "order_counts") == [
+        (1, "US", "mobile", Decimal("200.00"), 3), (3, "DE", "mobile", Decimal("250.00"), 1), (9, None, None, Decimal("250.00"), 1)
+    ]
+    assert (1,) not in rows(customers.high_value_profiles(users, orders, 200), "user_id")
+
+
+@pytest.mark.parametrize("horizon, converted", [(None, 3), (1, 2), (0.5, 1)])
+def test_viewers_convert_within_the_horizon(spark, horizon, converted):
+    hour = lambda user, h, kind: (user, f"2025-01-0{1 + h // 24} {h % 24:02}:00:00", kind)
+    events = [hour(1, 1, "view_product"), hour(1, 1, "purchase"), hour(1, 9, "purchase"), hour(1, 20, "purchase")]
+    events += [hour(2, 2, "purchase"), hour(2, 3, "view_product"), hour(2, 4, "view_product"), hour(2, 26, "purchase")]
+    events += [hour(3, 2, "view_product"), hour(3, 50, "purchase"), hour(4, 5, "view_product")]
+    frame = spark.createDataFrame(events, "user_id long, ts string, event_type string").selectExpr(
+        "user_id", "timestamp(ts) AS event_ts", "date(ts) AS event_date", "event_type"
+    )
+    assert rows(engagement.daily_viewer_conversion(frame, horizon), "view_users", "converted_users") == [(4, converted)]

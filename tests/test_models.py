@@ -57,6 +57,7 @@ def test_repeat_purchases_are_scored_before_they_happen(spark, data_root):
     assert all(0 <= r.repeat_probability <= 1 for r in rows) and len(repeats) > 20
     share, mean = len(repeats) / len(rows), np.mean([r.repeat_probability for r in rows])
     assert abs(share - mean) < 0.15
+    assert _rank_quality([r.repeat_probability for r in rows], [r.user_id in repeats for r in rows]) > 0.53  # 0.5 for equal scores
 
 
 def test_bootstrap_interval_covers_the_known_lift(spark):

@@ -5,7 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions.spreading import PARTS, busy_keys, spread_join
+from shoplens.functions.spreading import PARTS, busy_keys, spread_join, with_slices
 from shoplens.operators import engagement, sequences
 from shoplens.plans import lifecycle_reports, metric_reports, segment_reports, sequence_reports
 from shoplens.sources import tables
@@ -52,7 +52,7 @@ def test_event_windows_are_split_by_user_and_day(spark, data_root):
 
     df = sequence_reports.run_event_gaps(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Window \[.*\], \[_entity#\d+L, _no_entity#\d+, event_date#\d+\]", text)
+    assert re.search(r"Window \[.*\], \[_entity#\d+L, _no_entity#\d+, event_date#\d+, _slice#\d+L\]", text)
     assert not re.search(r"Window \[lag\(event_type.*\], \[_entity#\d+L, _no_entity#\d+\], \[event_date", text)
 
 
@@ -96,3 +96,24 @@ def test_a_busy_user_is_joined_in_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("user", [7, None])
+def test_a_busy_day_is_cut_into_slices_in_order(spark, user, monkeypatch):
+    # One user (or all visitors without an id) has half of a day's events.
+    events = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(user).cast("long")).otherwise(F.col("id") + 100).alias("user_id"),
+        F.col("id").alias("event_id"),
+        F.expr("date_add(DATE'2025-01-01', cast(id div 15000 as int))").alias("event_date"),
+        F.concat(F.lit("t"), (F.col("id") % 1000).cast("string")).alias("event_type"),
+        F.lit(0).alias("received_ts"),
+    )
+    sliced = with_slices(events, "user_id", "event_date", "event_id", least_rows=500)
+    sizes = sliced.where(F.col("user_id").eqNullSafe(F.lit(user))).groupBy("event_date", "_slice").agg(F.count("*").alias("n"), F.min("event_id").alias("low"), F.max("event_id").alias("high"))
+    sizes = sorted(tuple(r) for r in sizes.collect())
+    assert len(sizes) == 20 and max(r[2] for r in sizes) <= 501
+    assert all(a[4] < b[3] for a, b in zip(sizes, sizes[1:]))
+    monkeypatch.setattr(sequences, "with_slices", lambda df, *key: with_slices(df, *key, least_rows=500))
+    for operator, step, column in ((sequences.event_gaps, -2, "last_event_type"), (sequences.next_event, 2, "next_event_type")):
+        found = operator(events).where(F.col("user_id").eqNullSafe(F.lit(user))).select("event_id", column).collect()
+        assert {r[0]: r[1] for r in found} == {k: f"t{(k + step) % 1000}" if 0 <= k + step < 20_000 else None for k in range(0, 20_000, 2)}

@@ -127,3 +127,22 @@ def test_every_event_is_in_a_session_waiting_or_late(spark, scratch):
     assert sessions == {(1, at(0), at(20), 2), (2, at(100), at(125), 2)}
     assert [r.event_id for r in jobs.read_late_events(spark, out).collect()] == [4]
     assert [r.event_id for r in spark.read.parquet(f"{out}/pending").where("batch_id = 1").collect()] == [6]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_every_hour_is_counted_in_any_time_zone(spark, scratch, zone):
+    start, out = 1_735_689_600_000_000, f"{scratch}/out"  # 2025-01-01 in UTC
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for day in range(3):
+            hours = spark.range(24 * day, 24 * day + 24).selectExpr(
+                "id AS event_id", "id AS user_id", f"timestamp_micros({start} + id * 3600000000) AS event_ts", f"date_add(DATE'2025-01-01', {day}) AS event_date",
+                "'view' AS event_type", "'paid' AS traffic_source", "'' AS page_url", f"timestamp_micros({start} + id * 3600000000) AS received_ts",
+            )
+            hours.coalesce(1).write.parquet(f"{scratch}/landing/{day}")
+            jobs.hourly_event_counts_stream(spark, f"{scratch}/landing/*", out).awaitTermination()
+        jobs.close_open_hours(spark, out)
+        counts = spark.read.parquet(f"{out}/hourly").select(F.unix_micros("hour_start"), "events").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(tuple(r) for r in counts) == [(start + k * 3_600_000_000, 1) for k in range(72)]
