@@ -205,6 +205,48 @@ def ltv_by_signup_cohort(users: DataFrame, orders: DataFrame, completed: str = "
     ).withColumn("ltv", ratio("cumulative_gmv", "cohort_users"))
 
 
+def repeat_purchase_survival(orders: DataFrame, completed: str = "completed") -> DataFrame:
+    """Share of buyers still without a second completed order, by days since the first (Kaplan-Meier estimate).
+
+    A buyer without a second order is followed up to the latest order date of the whole table,
+    and counts as at risk only for so long, so recent buyers don't lower the result.
+    """
+    done = current_orders(orders.select("order_id", "user_id", "order_date", "status", "updated_at")).where(
+        status_is(completed) & F.col("user_id").isNotNull()
+    )
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date", "order_id"))
+    first_two = done.withColumn("_number", number).where("_number <= 2")  # each task keeps two orders a user before the shuffle
+    buyers = first_two.groupBy("user_id").agg(
+        F.min("order_date").alias("_first"), F.max(F.when(F.col("_number") == 2, F.col("order_date"))).alias("_second")
+    )
+    buyers = with_scalars(buyers, orders.agg(F.max("order_date").alias("_last")))
+    followed = F.datediff(F.coalesce("_second", "_last"), "_first").cast("long")
+    ends = buyers.groupBy(followed.alias("days")).agg(
+        F.count(F.lit(1)).alias("_ended"), F.count("_second").alias("repeat_buyers")
+    )
+    # From here on there is at most one row for each day of the table.
+    days = ends.agg(F.max("days").alias("_most")).where("_most IS NOT NULL").select(F.explode(F.sequence(F.lit(0).cast("long"), "_most")).alias("days"))
+    rest = Window.orderBy("days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    upto = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    risk = days.join(ends, "days", "left").fillna(0).withColumn("buyers_at_risk", F.sum("_ended").over(rest))
+    waiting = F.product(F.lit(1.0) - ratio("repeat_buyers", "buyers_at_risk")).over(upto)
+    return risk.select("days", "buyers_at_risk", "repeat_buyers", waiting.alias("share_waiting"))
+
+
+REPEAT_PURCHASE_SURVIVAL_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders ORDER BY order_id, updated_at DESC),
+b AS (
+  SELECT list(order_date ORDER BY order_date, order_id) AS dates FROM o WHERE status = 'completed' AND user_id IS NOT NULL GROUP BY user_id
+),
+f AS (SELECT coalesce(dates[2], (SELECT max(order_date) FROM shop_orders)) - dates[1] AS n, len(dates) > 1 AS again FROM b),
+d AS (
+  SELECT days, (SELECT count(*) FROM f WHERE n >= days) AS buyers_at_risk, (SELECT count(*) FROM f WHERE again AND n = days) AS repeat_buyers
+  FROM (SELECT unnest(range(0, (SELECT max(n) FROM f) + 1)) AS days)
+)
+SELECT days, buyers_at_risk, repeat_buyers, product(1 - repeat_buyers / buyers_at_risk) OVER (ORDER BY days) AS share_waiting FROM d
+"""
+
+
 ORDERED_FUNNEL_SQL = """
 WITH e AS (SELECT * FROM user_events WHERE user_id IS NOT NULL),
 s1 AS (SELECT user_id, MIN(event_ts) AS t1 FROM e WHERE event_type = 'view_product' GROUP BY user_id),

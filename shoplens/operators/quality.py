@@ -8,10 +8,10 @@ against the profile ids. The result is a long table of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import micros_between
+from shoplens.functions.columns import MICROS_PER_HOUR, micros_between, ratio, with_scalars
 
 USER_TABLES = ("shop_orders", "user_events", "ab_assignments", "ab_conversions")
 
@@ -102,3 +102,29 @@ RAW_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
         _sql_checks("ab_conversions", ["user_id", "experiment", "converted_ts"], True, False),
     ]
 )
+
+
+def event_arrival_delay(events: DataFrame) -> DataFrame:
+    """Share of events that have arrived after each whole number of hours, by their first delivery.
+
+    Events from clients whose clock ran ahead have arrived at once.
+    """
+    delay = micros_between(F.min("received_ts"), F.min_by("event_ts", "received_ts"))
+    hours = F.greatest(F.lit(0).cast("long"), F.ceil(F.col("_delay") / F.lit(MICROS_PER_HOUR)))
+    arrived = events.groupBy("event_id").agg(delay.alias("_delay")).groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each hour of delay from here on.
+    spine = arrived.agg(F.max("hours").alias("_most")).where("_most IS NOT NULL").select(F.explode(F.sequence(F.lit(0).cast("long"), "_most")).alias("hours"))
+    upto = Window.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = spine.join(arrived, "hours", "left").select("hours", F.coalesce(F.sum("_n").over(upto), F.lit(0)).alias("arrived_events"))
+    return with_scalars(counts, arrived.agg(F.sum("_n").alias("_all"))).select(
+        "hours", "arrived_events", ratio("arrived_events", "_all").alias("arrived_share")
+    )
+
+
+EVENT_ARRIVAL_DELAY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) received_ts - event_ts AS delay FROM user_events ORDER BY event_id, received_ts),
+h AS (SELECT unnest(range(0, 20000)) AS hours),
+c AS (SELECT hours, (SELECT count(*) FROM e WHERE delay <= to_hours(hours)) AS arrived_events FROM h)
+SELECT hours, arrived_events, arrived_events / (SELECT count(*) FROM e) AS arrived_share FROM c
+WHERE hours = 0 OR (SELECT max(delay) FROM e) > to_hours(hours - 1)
+"""

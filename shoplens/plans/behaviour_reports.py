@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import experiments, models, recommendations, sessions
+from shoplens.operators import audiences, experiments, journeys, models, quality, recommendations, sessions
+from shoplens.session import work_dir
 from shoplens.sources import tables
+from shoplens.sources.sinks import write_table
 
 
 def run_user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
@@ -59,3 +61,28 @@ def run_repeat_purchase_propensity(spark: SparkSession, tables_dir: str, window_
         tables.app_users(spark, tables_dir),
         window_days,
     )
+
+
+def run_audience_overlap(
+    spark: SparkSession, tables_dir: str, start_date: str | None = None, end_date: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the sketches of each day and source, which answer any later period too, and compare the sources' users."""
+    out = out_dir or work_dir(spark, "audiences")
+    write_table(audiences.daily_audiences(tables.user_events(spark, tables_dir)), f"{out}/daily_audiences")
+    return audiences.audience_overlap(spark.read.parquet(f"{out}/daily_audiences"), start_date, end_date)
+
+
+def run_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audiences.kpi_cube(tables.user_events(spark, tables_dir), tables.app_users(spark, tables_dir))
+
+
+def run_removal_effect_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.removal_effect_attribution(tables.user_events(spark, tables_dir))
+
+
+def run_orders_as_of_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.orders_as_of_event(tables.user_events(spark, tables_dir), tables.shop_orders(spark, tables_dir))
+
+
+def run_event_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_arrival_delay(tables.user_events(spark, tables_dir))

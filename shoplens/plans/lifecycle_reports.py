@@ -58,3 +58,7 @@ def run_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ltv_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.ltv_by_signup_cohort(tables.app_users(spark, tables_dir), tables.shop_orders(spark, tables_dir))
+
+
+def run_repeat_purchase_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.repeat_purchase_survival(tables.shop_orders(spark, tables_dir))
