@@ -47,8 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bucket and batch of every document."""
-    return batch_by_length(docs).withColumnRenamed("id", "doc_id")
+    """All documents with the batch and place that each one is dealt to."""
+    return batch_by_length(docs, with_rows=True).select("doc.*", "n_words", "padded_words", "batch", "place")
 
 
 STAGES = [
