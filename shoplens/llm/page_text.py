@@ -8,8 +8,9 @@ two ratios are smoothed over neighbouring paths in page order and multiplied, an
 paths above a threshold that follows from the page's own spread are content. All
 their blocks are returned, with the headings and short paragraphs that belong to
 them, except for parts that by their tag are never the article's text, or stand
-beside it by their name. An <article> or <main> with nearly all content keeps out
-what stands outside. As layouts name
+beside it by their name. Where a page marks its parts, nothing outside <main> is
+returned and nothing after the end of the <article>, as replies and further articles
+follow there, while a title or lead can stand before it. As layouts name
 wrappers after what they hold, a name or a form doesn't exclude an element with
 most of the page's content.
 """
@@ -103,7 +104,7 @@ def _aside_names(tag: str, attributes: dict[str, str]) -> set[str]:
 
 
 class _Node:
-    __slots__ = ("tag", "path", "parent", "other", "named", "after", "below", "at", "linked", "held", "own", "texts", "heads", "free", "over", "out", "inside", "box")
+    __slots__ = ("tag", "path", "parent", "other", "named", "after", "below", "at", "linked", "held", "own", "texts", "heads", "free", "over", "out", "inside", "box", "article", "header")
 
     def __init__(self, tag: str, path: int, parent: _Node | None, other: bool, names: set[str] = frozenset(), at: int = 0) -> None:
         self.tag, self.path, self.parent, self.at = tag, path, parent, at
@@ -113,7 +114,10 @@ class _Node:
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.free = not other and not names and (parent is None or parent.free)
         self.held, self.own, self.texts, self.heads, self.over = 0, 0, 0, 0, 0
-        self.out = self.inside = False
+        self.out = False
+        self.inside = tag == "main" or (parent is not None and parent.inside)
+        self.article = (parent.article if parent else None) or (self if tag == "article" else None)
+        self.header = tag == "header" or (parent is not None and parent.header)
         self.box = parent.box if parent and (tag in _FLOW or tag in _INLINE) else id(self)
 
 
@@ -143,7 +147,8 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
                 holder = node
                 while holder.tag in _INLINE and holder.parent and not holder.named:
                     holder = holder.parent
-                out.append((holder, joined, not bare))
+                if not holder.header or holder.tag in _HEADINGS:  # an article's own header has its title, and notes about it
+                    out.append((holder, joined, not bare))
             bare = False
 
     at = 0
@@ -165,7 +170,8 @@ def _blocks(page: str) -> tuple[list[_Node], list[tuple[_Node, str, bool]]]:
                 node = up.parent
             continue
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(match[3])} if match[3].strip(" /") else {}
-        other, names = _is_other(tag, attributes), _aside_names(tag, attributes)
+        own_header = tag == "header" and node.article is not None
+        other, names = _is_other("" if own_header else tag, attributes), _aside_names(tag, attributes)
         if tag in _INLINE and not other and not names:
             if tag == "br":
                 text.append(" ")
@@ -254,20 +260,18 @@ def _leave_out(nodes: list[_Node], blocks: list[tuple[_Node, str, bool]]) -> Non
         most = 2 * node.held > page.held if node.after or not page.own else 2 * node.own > page.own
         elsewhere = articles > node.over and not node.heads
         node.out = node.parent.out or (node.named and (not most or elsewhere or (node.after and before > 0)))
-    for node in nodes:
-        node.held = 0
 
 
-def _chosen(blocks: list[tuple[_Node, str, bool]], paths: set[int]) -> list[bool]:
+def _chosen(blocks: list[tuple[_Node, str, bool]], paths: set[int], article: _Node | None) -> list[bool]:
     """Which blocks are the article's.
 
     These are all blocks on content paths, and short ones that aren't links and
-    stand in the same box as such a block or as the title right before the first;
+    stand in the same box as such a block or as the title right before the first, or right in the <article>;
     also tables, quotations and the like between them, and headings of what follows.
     """
     content = [node.path in paths for node, _, _ in blocks]
     places = [k for k, own in enumerate(content) if own]
-    boxes = {blocks[k][0].box for k in places}
+    boxes = {blocks[k][0].box for k in places} | {id(article)}
     title = next((node for node, _, _ in reversed(blocks[: places[0]]) if node.tag in _HEADINGS), None)
     if title and title.tag == "h1":
         boxes.add(title.box)
@@ -280,6 +284,23 @@ def _chosen(blocks: list[tuple[_Node, str, bool]], paths: set[int]) -> list[bool
     return chosen
 
 
+def _marked(blocks: list[tuple[_Node, str, bool]]) -> tuple[list[tuple[_Node, str, bool]], _Node | None]:
+    """The blocks in <main>, if it has content, up to the end of the first <article> and those beside it; and that element.
+
+    An <article> that ends before the page's title belongs to something else. Without a title, one without content does.
+    """
+    paths = _content_paths(blocks)
+    if any(node.inside and node.path in paths for node, _, _ in blocks):
+        blocks = [block for block in blocks if block[0].inside]
+    title = next((k for k, (node, _, _) in enumerate(blocks) if node.tag == "h1"), None)
+    ends = {id(node.article): k for k, (node, _, _) in enumerate(blocks)}
+    belongs = lambda node, links: node.path in paths if title is None else not links and ends[id(node.article)] >= title
+    first = next((node.article for node, _, links in blocks if node.article and belongs(node, links)), None)
+    if first is None:
+        return blocks, None
+    return blocks[: 1 + max(k for k, (node, _, _) in enumerate(blocks) if node.article and node.article.parent is first.parent)], first
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty for a page without one."""
     nodes, blocks = _blocks(page or "")
@@ -288,17 +309,9 @@ def main_text(page: str | None) -> str:
         blocks = [block for block in blocks if not block[0].out]
     if not blocks:
         return ""
+    blocks, article = _marked(blocks)
     paths = _content_paths(blocks)
-    for node, text, _ in blocks:
-        node.held += len(text) if node.path in paths else 0
-    for node in reversed(nodes[1:]):  # parents come before their children
-        node.parent.held += node.held
-    for node in nodes[1:]:
-        node.inside = node.parent.inside or node.tag in ("article", "main")
-    marked = sum(len(text) for node, text, _ in blocks if node.inside and node.path in paths)
-    if marked >= 0.9 * nodes[0].held:  # the page says itself where its article is
-        blocks = [block for block in blocks if block[0].inside]
-    return "\n".join(text for (_, text, _), kept in zip(blocks, _chosen(blocks, paths)) if kept)
+    return "\n".join(text for (_, text, _), kept in zip(blocks, _chosen(blocks, paths, article)) if kept)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -62,6 +62,28 @@ def test_unnamed_boxes_in_the_article(tag):
     assert main_text(page) == f"Title\n{LONG.strip()}\nShort.\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("body", [LONG, "Short, but all there is."])
+def test_title_and_lead_before_the_article_and_replies_after_it(body):
+    replies = f"<section><h2>3 replies</h2>{f'<p>{LONG}</p>' * 3}</section>"
+    whole = ["Title", LONG.strip(), *[body.strip()] * 12]
+    article = f"<article>{f'<p>{body}</p>' * 12}</article>"
+    for page in (f"<h1>Title</h1><p>{LONG}</p>{article}{replies}", f"<main><h1>Title</h1><p>{LONG}</p>{article}{replies}</main><p>{LONG}</p>"):
+        assert main_text(page).split("\n") == whole
+    header = f"<header class='entry-header'><h1>Title</h1><p>By A. Writer, on Monday.</p></header><p>{LONG}</p>"
+    page = article.replace("<article>", f"<article>{header}")
+    assert main_text(f"<header><h1>Site</h1></header><main>{page}{replies}</main>").split("\n") == whole
+
+
+def test_other_articles_before_the_title():
+    cards = f"<div><article><h3>Another</h3><p>{LONG}</p></article></div>"
+    assert main_text(f"{cards}<div><h1>Title</h1><p>{LONG * 2}</p></div>").endswith(f"Title\n{(LONG * 2).strip()}")
+
+
+def test_repeated_pages(spark):
+    rows = spark.createDataFrame([(1, "<p>a, b.</p>")] * 3 + [(None, "<p>c, d.</p>")], "page_id long, html string")
+    assert sorted((r.id or 0, r.text) for r in extract_main_text(rows).collect()) == [(0, "c, d."), *[(1, "a, b.")] * 3]
+
+
 def test_broken_pages_end(spark):
     pages = ["<a" * 50_000, '<a "' * 50_000, "<div>" * 50_000 + "deep", "</b>" * 50_000 + "x"]
     rows = spark.createDataFrame([(k, p, "x") for k, p in enumerate(pages)], "page_id long, html string, text string")
