@@ -30,6 +30,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _TAILS, r"$1$2$3")
 
 
+#: Pieces of a chat whose places are added up together: appending to an array copies it, so long ones are built of short ones.
+BLOCK = 256
+
+
 def _literal(marker: str) -> str:
     return rf"\Q{marker}\E"
 
@@ -73,8 +77,16 @@ def format_chats(
         return F.struct((start + F.length(piece["text"])).alias("at"), spans.alias("spans"))
 
     joined = F.array_join(F.transform("pieces", lambda p: F.concat(p["lead"], p["text"])), "")
-    spans = F.aggregate("pieces", F.struct(F.lit(1).alias("at"), none.alias("spans")), advance, lambda state: state["spans"])
-    return pieces.select("id", F.concat(joined, F.lit(END)).alias("text"), spans.alias("loss_spans"))
+    block = lambda k: F.aggregate(F.slice("pieces", k * BLOCK + 1, F.lit(BLOCK)), F.struct(F.lit(1).alias("at"), none.alias("spans")), advance)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("pieces") - 1) / BLOCK).cast("int")), block)
+    chats = pieces.select("id", F.concat(joined, F.lit(END)).alias("text"), blocks.alias("blocks"))
+
+    def follow(state: Column, block: Column) -> Column:
+        return F.struct((state["at"] + block["at"] - 1).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    starts = F.aggregate("blocks", F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), follow, lambda s: s["starts"])
+    moved = lambda block, by: F.transform(block["spans"], lambda s: F.struct((s["start"] + by).alias("start"), s["length"].alias("length")))
+    return chats.select("id", "text", F.flatten(F.zip_with("blocks", starts, moved)).alias("loss_spans"))
 
 
 def read_turns(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Form training batches of texts of like length, with the least padding.
 
-All texts of a bucket are padded to its length. The bucket lengths are the best
-possible for the corpus' own lengths: dynamic programming over their histogram
-finds the ones with the least padding. Batches of up to a budget of padded words
+All texts of a bucket are padded to the longest of them. Dynamic programming over
+the histogram of all lengths finds the bucket bounds with the least padding, among bounds that
+keep lengths together that differ by less than 1.6% (those below ``STEPS`` words are all told apart). Batches of up to a budget of padded words
 then form inside each bucket.
 """
 
@@ -48,7 +48,8 @@ def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.nd
 
 
 def batch_by_length(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets: int = 16, budget: int = 65_536, seed: int = 1
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", buckets: int = 16, budget: int = 65_536, seed: int = 1,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Bucket and batch of every text.
 
@@ -57,16 +58,20 @@ def batch_by_length(
     batch holds at most ``budget`` padded words, or a single longer text. Inside a
     bucket, texts are in random order. Texts without words, null ones included,
     count as one word of padding. Repeated rows and null ids are batched like any
-    other; an empty table gives an empty one. Other columns are ignored.
+    other; an empty table gives an empty one. Other columns are ignored, or with
+    ``with_rows`` come along in ``doc``, a struct of all input columns.
     """
+    rows = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")] if with_rows else []
+    more = ["doc"] if with_rows else []
     words = F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    docs = docs.select(F.col(id_column).alias("id"), words.alias("n_words"), F.xxhash64(F.lit(seed), id_column, text_column).alias("order"))
+    docs = docs.select(F.col(id_column).alias("id"), words.alias("n_words"), F.xxhash64(F.lit(seed), id_column, text_column).alias("order"), *rows)
     length = F.greatest("n_words", F.lit(1))
     width = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.floor(F.log2(length.cast("double")))) / STEPS)
     step = F.ceil(length / width) * width
-    histogram = docs.groupBy(step.cast("long").alias("length")).count().orderBy("length").toPandas()
+    steps = docs.groupBy(step.cast("long").alias("step")).agg(F.max(length).cast("long").alias("length"), F.count("*").alias("count"))
+    histogram = steps.orderBy("length").toPandas()
     if histogram.empty:
-        return docs.select("id", "n_words", F.lit(1).cast("long").alias("padded_words"), F.lit("").alias("batch"), F.lit(0).alias("place"))
+        return docs.select("id", "n_words", F.lit(1).cast("long").alias("padded_words"), F.lit("").alias("batch"), F.lit(0).alias("place"), *more)
     lengths, counts = histogram["length"].to_numpy(), histogram["count"].to_numpy()
     chosen = best_lengths(lengths, counts, buckets)
     sizes = np.bincount(np.searchsorted(chosen, lengths), counts, len(chosen))
@@ -75,7 +80,7 @@ def batch_by_length(
     bucket = F.filter(known, lambda b: b["length"] >= length)[0]
 
     placed = docs.withColumn("bucket", bucket).select(
-        "id", "n_words", "order", F.col("bucket.length").cast("long").alias("padded_words"), F.pmod("order", "bucket.parts").alias("part")
+        "id", "n_words", "order", F.col("bucket.length").cast("long").alias("padded_words"), F.pmod("order", "bucket.parts").alias("part"), *more
     )
     number = F.row_number().over(Window.partitionBy("padded_words", "part").orderBy("order", "id")) - 1
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.col("padded_words"))).cast("int")
@@ -85,4 +90,5 @@ def batch_by_length(
         "padded_words",
         F.concat_ws("-", "padded_words", "part", F.floor(F.col("number") / F.col("per_batch"))).alias("batch"),
         (F.col("number") % F.col("per_batch")).alias("place"),
+        *more,
     )

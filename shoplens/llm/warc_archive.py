@@ -28,21 +28,20 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import open_folder
+
 #: Least payload in one shard, on average, and ids drawn for each shard to find where to cut.
 SHARD_BYTES = 48 << 20
 #: Payload in one shard, in file limits: pages shrink to a half or less, so that a shard usually spans several files.
 SHARD_FILES = 6
 DRAWS = 64
+#: Shards at most, so that ids drawn and cuts between shards stay few megabytes; larger archives get larger shards.
+MOST_SHARDS = 50_000
 
 _MANIFEST = "shard int, file int, temporary string, name string, records long, bytes long"
 _PAGES = "id long, url string, record_type string, payload string, payload_bytes long, payload_digest string, refers_to long"
 
 
-def _open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a folder's address, and the folder's path in it."""
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", folder) if folder.startswith("file:") else folder)
-
-
 def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -86,7 +85,7 @@ def _page_record(page: int | None, url: str | None, payload: bytes, first: int |
 
 def _write(folder: str, most_bytes: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(folder)
+        store, root = open_folder(folder)
         out, shard, number, size, records, name, done = None, None, 0, 0, 0, "", []
 
         def close() -> None:
@@ -125,7 +124,7 @@ def _write(folder: str, most_bytes: int, date: str):
 
 def _rename(folder: str):
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(folder)
+        store, root = open_folder(folder)
         for batch in batches:
             for old, new in zip(batch.column("temporary").to_pylist(), batch.column("name").to_pylist()):
                 if store.get_file_info(f"{root}/temporary/{old}").type != pafs.FileType.NotFound:  # else an earlier attempt did it
@@ -155,7 +154,7 @@ def write_warc(
     without an id. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = pages.sparkSession
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     store.create_dir(f"{root}/temporary", recursive=True)
     pages = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(html_column), F.lit("")).alias("html"))
 
@@ -167,7 +166,7 @@ def write_warc(
     revisits = slim.join(firsts, "digest").filter("id > first").select("id", "digest", "first").distinct()
 
     rows, size = slim.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shards = int(size // max(SHARD_BYTES, SHARD_FILES * most_bytes)) + 1
+    shards = min(MOST_SHARDS, int(size // max(SHARD_BYTES, SHARD_FILES * most_bytes)) + 1)
     every = max(1, rows // (shards * DRAWS))
     drawn = slim.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id").distinct().toPandas()["id"].dropna().sort_values().to_numpy()
     cuts = drawn[len(drawn) * np.arange(1, shards) // shards] if len(drawn) else np.zeros(0, dtype=np.int64)
@@ -203,7 +202,7 @@ def _members(stream: pa.NativeFile) -> Iterator[bytes]:
 
 def _read(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(folder)
+        store, root = open_folder(folder)
         schema = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
         rows, size = [], 0
         for name in (name for batch in batches for name in batch.column("name").to_pylist()):

@@ -3,7 +3,9 @@
 import collections
 import functools
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,11 +196,44 @@ def test_mix_reaches_target_weights(spark):
     assert mixed.collect() == mix_sources(docs, {"big": 1, None: 3}, total=2.0).collect()
 
 
+def test_mix_repeats_a_tiny_source_very_often(spark):
+    docs = spark.createDataFrame([(k, "ten chars.", f"s{k % 4}") for k in range(200)], "doc_id long, text string, source string")
+    started = time.monotonic()
+    counts = [r["count"] for r in mix_sources(docs, {"s0": 1}, total=5000.0).groupBy("doc.doc_id").count().collect()]
+    assert time.monotonic() - started < 60
+    mean = 20_000.0  # of 50 documents, each a sum of 625 parts
+    assert len(counts) == 50 and abs(np.mean(counts) - mean) < 5 * (mean / 50) ** 0.5 and 0.3 < np.var(counts) / mean < 2.5
+
+
+def test_sources_without_text_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(k, None if k % 2 else "", "none") for k in range(2000)] + [(-1, "text", "some")], "doc_id long, text string, source string")
+    rates = {r[0]: r[1] for r in mix_sources(docs).select("doc.source", "rate").distinct().collect()}
+    assert rates["none"] == 1
+    assert abs(mix_sources(docs).filter("doc.source = 'none'").count() - 2000) < 250
+    assert mix_sources(docs, {"some": 1}).filter("doc.source = 'none'").isEmpty()
+
+
+def test_very_long_chats(spark):
+    rows = spark.range(100_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('turn ', id) AS text")
+    started = time.monotonic()
+    chat = format_chats(rows).select("loss_spans", read_learned(F.col("text"), F.slice("loss_spans", 49_001, 1000)).alias("last")).first()
+    assert time.monotonic() - started < 60
+    assert len(chat.loss_spans) == 50_000 and chat.last == [f"turn {k}" for k in range(98_001, 100_000, 2)]
+
+
+def test_batches_are_padded_to_their_longest_text(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', cast(200 + id * 7 % 1801 as int)) AS text", "'x' AS batch")
+    rows = batch_by_length(docs, buckets=5, with_rows=True).collect()
+    longest = collections.defaultdict(int)
+    for r in rows:
+        longest[r.padded_words] = max(longest[r.padded_words], r.n_words)
+        assert r.doc.doc_id == r.id and r.doc.batch == "x" and len(r.doc.text) == 2 * r.n_words
+    assert len(longest) == 5 and all(a == b for a, b in longest.items())
+
+
 def test_bucket_lengths_are_optimal():
     import itertools
 
-    import numpy as np
-
     draw = random.Random(2)
     lengths, counts = np.array(sorted(draw.sample(range(1, 60), 9))), np.array([draw.randint(1, 9) for _ in range(9)])
     padding = lambda chosen: sum(c * (min(b for b in chosen if b >= n) - n) for n, c in zip(lengths, counts))
