@@ -4,8 +4,9 @@ Every window of ``width`` consecutive words gets a Rabin-Karp hash. A word goes
 if any window over it also starts in a document with a smaller id; windows that
 overlap or touch merge into one maximal interval of removed words.
 
-Windows travel packed: tasks deal them into bins by the first bits of the hash,
-a few thousand to a row. Before that, each task keeps only the smallest document
+Windows count as equal if their 64-bit hashes are. They travel packed: tasks deal
+them into bins by the first bits of the hash, a few thousand to a row. A large corpus
+needs more bins than a task's piece of text can fill, so each of the first bins is then dealt into finer ones. Before that, each task keeps only the smallest document
 of every window, as the others are settled already, so a passage that a third of
 all documents share puts one entry per task into its bin. What each bin settles
 goes to the documents by groups of documents, and texts are shuffled once.
@@ -13,6 +14,7 @@ goes to the documents by groups of documents, and texts are shuffled once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,24 +29,69 @@ from shoplens.llm.words import hash_windows, hash_words, slices, split_words
 #: Windows that one bin holds at most, on average, and bytes of text in one group of documents.
 BIN_WINDOWS = 4_000_000
 GROUP_BYTES = 12_000_000
+#: Bits of the hash, at least 8, by which pieces of text are dealt at first, and windows dealt into finer bins at a time.
+FIRST_BITS = 11
+FINER_WINDOWS = 8_000_000
 
 _WINDOWS = "bin int, n int, ids binary, places binary, hashes binary"
 _SETTLED = "part long, n int, ids binary, places binary"
 
 
+def _rows(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None, bins: np.ndarray) -> Iterator[tuple]:
+    """One packed row for each bin; rows without hashes are settled windows."""
+    order = np.argsort(bins, kind="stable")
+    ids, places, bins = ids[order], places[order], bins[order]
+    hashes = hashes[order] if hashes is not None else None
+    cuts = np.flatnonzero(np.diff(bins, prepend=-1))
+    for low, high in zip(cuts, [*cuts[1:], len(bins)]):
+        packed = b""
+        if hashes is not None:  # the first byte is the same throughout a bin
+            packed = np.ascontiguousarray(hashes[low:high].view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+        yield int(bins[low]), high - low, pack(ids[low:high]), pack(places[low:high]), packed
+
+
+def _unpack_hashes(packed: bytes, n: int) -> np.ndarray:
+    """A row's hashes without their first byte."""
+    wide = np.zeros((n, 8), dtype=np.uint8)
+    wide[:, :7] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 7)
+    return wide.view(np.uint64).ravel()
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bin", "n", "ids", "places", "hashes"])
+
+
+def _deal_finer(first: int, bits: int):
+    """Deal rows that come sorted by bins of ``first`` bits into bins of ``bits``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, own = [], 0, None
+
+        def finer() -> pa.RecordBatch:
+            ids, places = (np.concatenate([unpack(row[k], row[0]) for row in held]) for k in (1, 2))
+            hashes = np.concatenate([_unpack_hashes(row[3], row[0]) for row in held])
+            low = (hashes >> np.uint64(64 - bits)).astype(np.int64) & ((1 << bits - first) - 1)
+            return _batch([*_rows(ids, places, hashes, (own << bits - first) + low)])
+
+        for batch in batches:
+            for bin_, n, ids, places, hashes in zip(*(batch.column(k).to_pylist() for k in range(5))):
+                if not hashes:
+                    yield _batch([((bin_ << bits - first) + zlib.crc32(ids) % (1 << bits - first), n, ids, places, hashes)])
+                    continue
+                if held and (bin_ != own or size + n > FINER_WINDOWS):
+                    yield finer()
+                    held, size = [], 0
+                held.append((n, ids, places, hashes))
+                size, own = size + n, bin_
+        if held:
+            yield finer()
+
+    return deal
+
+
 def _deal(width: int, bits: int):
-    """Tasks' side: rows of windows by bin; rows without hashes are settled windows."""
-
-    def rows(ids, places, hashes, bins):
-        order = np.argsort(bins, kind="stable")
-        ids, places, bins = ids[order], places[order], bins[order]
-        hashes = hashes[order] if hashes is not None else None
-        cuts = np.flatnonzero(np.diff(bins, prepend=-1))
-        for low, high in zip(cuts, [*cuts[1:], len(bins)]):
-            packed = b""
-            if hashes is not None:  # the first byte is the same throughout a bin
-                packed = np.ascontiguousarray(hashes[low:high].view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
-            yield int(bins[low]), high - low, pack(ids[low:high]), pack(places[low:high]), packed
+    """Tasks' side: windows by bin, and those settled already."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -62,13 +109,11 @@ def _deal(width: int, bits: int):
             open_ = np.empty(len(ids), dtype=bool)
             open_[order] = ids[order] == least
             bins = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-            out = [*rows(ids[open_], places[open_], hashes[open_], bins[open_])]
+            out = [*_rows(ids[open_], places[open_], hashes[open_], bins[open_])]
             if not open_.all():
                 done = ~open_
-                out += rows(ids[done], places[done], None, np.full(done.sum(), bins[done][0]))
-            names = ("bin", "n", "ids", "places", "hashes")
-            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+                out += _rows(ids[done], places[done], None, np.full(done.sum(), bins[done][0]))
+            yield _batch(out)
 
     return deal
 
@@ -82,9 +127,7 @@ def _settle(parts: int):
             (ids if h else known).append(unpack(i, n))
             (places if h else known).append(unpack(p, n))
             if h:
-                wide = np.zeros((n, 8), dtype=np.uint8)
-                wide[:, :7] = np.frombuffer(h, dtype=np.uint8).reshape(-1, 7)
-                hashes.append(wide.view(np.uint64).ravel())
+                hashes.append(_unpack_hashes(h, n))
         found_ids, found_places = known[::2], known[1::2]
         if hashes:
             ids, places, hashes = np.concatenate(ids), np.concatenate(places), np.concatenate(hashes)
@@ -197,7 +240,11 @@ def remove_repeated_passages(
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(30, max(8, int(np.ceil(np.log2(1 + size / 6 / BIN_WINDOWS)))))
     parts = int(size // GROUP_BYTES) * 2 + 1
-    windows = docs.select("id", "text").mapInArrow(_deal(width, bits), _WINDOWS)
+    first = min(bits, FIRST_BITS)
+    windows = docs.select("id", "text").mapInArrow(_deal(width, first), _WINDOWS)
+    if bits > first:  # tasks get shares of a bin that are large enough to fill the finer ones
+        shares = F.pmod(F.xxhash64("ids"), F.lit(max(1, (BIN_WINDOWS << bits - first) // (4 * FINER_WINDOWS))))
+        windows = windows.repartition("bin", shares).sortWithinPartitions("bin").mapInArrow(_deal_finer(first, bits), _WINDOWS)
     settled = windows.groupBy("bin").applyInArrow(_settle(parts), _SETTLED)
     schema = T.StructType(
         [

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import near_duplicates, vector_duplicates
+from shoplens.llm import near_duplicates, passage_repeats, vector_duplicates
 from shoplens.llm.chat_format import escape, format_chats, read_learned, read_turns, unescape
 from shoplens.llm.length_batches import batch_by_length, best_lengths
 from shoplens.llm.line_quality import rate_documents
@@ -52,7 +52,10 @@ def _words(text):
     return (text or "").encode().split()
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("bin_windows", [4_000_000, 3])
+def test_repeated_passages(docs, rows, bin_windows, monkeypatch):
+    monkeypatch.setattr(passage_repeats, "BIN_WINDOWS", bin_windows)  # few windows to a bin need finer bins
+    monkeypatch.setattr(passage_repeats, "FINER_WINDOWS", 500)
     width, first = 13, {}
     for doc, text, *_ in rows:
         words = _words(text)
