@@ -34,6 +34,23 @@ def run_experiment_revenue_effect(spark: SparkSession, tables_dir: str, control:
     )
 
 
+def run_experiment_split_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.experiment_split_check(tables.ab_assignments(spark, tables_dir))
+
+
+def run_sequential_ab_test(
+    spark: SparkSession,
+    tables_dir: str,
+    control: str = "control",
+    window_days: int = 7,
+    tau: float = 0.01,
+    alpha: float = 0.05,
+) -> DataFrame:
+    return experiments.sequential_ab_test(
+        tables.ab_assignments(spark, tables_dir), tables.ab_conversions(spark, tables_dir), control, window_days, tau, alpha
+    )
+
+
 def run_related_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return recommendations.related_products(tables.user_events(spark, tables_dir), k)
 
