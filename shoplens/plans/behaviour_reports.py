@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audiences, experiments, journeys, models, quality, recommendations, sessions
+from shoplens.operators import audiences, breaks, experiments, journeys, models, paths, quality, recommendations, sessions
 from shoplens.session import work_dir
 from shoplens.sources import tables
 from shoplens.sources.sinks import write_table
@@ -103,3 +103,13 @@ def run_orders_as_of_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_event_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.event_arrival_delay(tables.user_events(spark, tables_dir))
+
+
+def run_metric_breaks(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
+    return breaks.metric_breaks(tables.user_events(spark, tables_dir), min_days)
+
+
+def run_frequent_session_paths(
+    spark: SparkSession, tables_dir: str, gap_minutes: float = 30, min_share: float = 0.05, max_length: int = 5
+) -> DataFrame:
+    return paths.frequent_session_paths(tables.user_events(spark, tables_dir), gap_minutes, min_share, max_length)
