@@ -25,12 +25,16 @@ def busy_keys(counts: DataFrame, rows: str, *key: str, least_rows: int = 0) -> D
     )
 
 
-def spread_join(many: DataFrame, one: DataFrame, key: str, by: str, busy: DataFrame) -> DataFrame:
-    """Inner join on ``key``; rows of busy keys are dealt out by their value of ``by``."""
+def spread_join(many: DataFrame, one: DataFrame, key: str, by: str, busy: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``key``; rows of busy keys, and those without a key, are dealt out by their value of ``by``.
+
+    ``how`` can be any join that keeps no unmatched rows of ``one``.
+    """
     slices, busy = F.coalesce("_slices", F.lit(1)), F.broadcast(busy)
-    dealt = many.join(busy, key, "left").withColumn("_slice", F.pmod(F.xxhash64(by), slices)).drop("_slices")
+    parts = F.when(F.col(key).isNull(), F.lit(PARTS)).otherwise(slices)
+    dealt = many.join(busy, key, "left").withColumn("_slice", F.pmod(F.xxhash64(by), parts)).drop("_slices")
     copied = one.join(busy, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return dealt.join(copied, [key, "_slice"]).drop("_slice")
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice")
 
 
 def with_slices(df: DataFrame, part: str, day: str, number: str, least_rows: int = 100_000) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.spreading import busy_keys, spread_join
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
 
 ORDER_COLUMNS = tuple(SHOP_ORDERS.fieldNames())
@@ -104,3 +105,27 @@ def order_states(orders: DataFrame) -> DataFrame:
 def clean_exposures(assignments: DataFrame) -> DataFrame:
     """Exposures of users logged in a single variant only."""
     return exposures(assignments).where(~F.col("conflict")).drop("conflict")
+
+
+def account_rows(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows per ``user_id`` of a table, null included, and whether the account is ``deleted``: it has no profile."""
+    profiles = users.select("user_id").distinct().withColumn("_known", F.lit(True))
+    counts = activity.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    deleted = F.col("user_id").isNotNull() & F.col("_known").isNull()
+    return counts.join(profiles, "user_id", "left").select("user_id", "rows", deleted.alias("deleted"))
+
+
+def without_deleted_accounts(activity: DataFrame, users: DataFrame, by: str, keep_rows: bool) -> DataFrame:
+    """``activity`` without the ids of accounts that have no profile; all else stays as it is.
+
+    With ``keep_rows`` the rows of such accounts only lose their ``user_id``, so totals hold; otherwise they go.
+    Rows of very active accounts are dealt over many tasks by their value of ``by``.
+    """
+    counts = account_rows(activity, users)
+    deleted = counts.where("deleted").select("user_id")
+    busy = busy_keys(counts.where(F.col("user_id").isNotNull()), "rows", "user_id")
+    if not keep_rows:
+        return spread_join(activity, deleted, "user_id", by, busy, "left_anti").select(*activity.columns)
+    marked = spread_join(activity, deleted.withColumn("_deleted", F.lit(True)), "user_id", by, busy, "left")
+    user = F.when(F.col("_deleted").isNull(), F.col("user_id")).alias("user_id")
+    return marked.select(*[user if c == "user_id" else F.col(c) for c in activity.columns])

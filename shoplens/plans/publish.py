@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import with_scalars
 from shoplens.operators import cleaning, customers, engagement
 from shoplens.session import shared_dir, work_dir
 from shoplens.sources import tables
@@ -134,6 +136,53 @@ def run_order_history(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_table_at(spark, f"{out}/order_history", history.columns)
 
 
+def run_erase_deleted_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the activity tables without the ids of accounts that have no profile, and count what was erased.
+
+    Events and orders stay without their user, so totals hold; exposures and conversions of such accounts
+    go. ``out_dir`` gets the four tables under their own names. It must not be the folder that is read.
+    """
+    out = _out(spark, "erase_deleted_accounts", out_dir)
+    if out == tables_dir.rstrip("/"):
+        raise ValueError("out_dir must differ from tables_dir: the tables can't replace themselves while they are read")
+    users = tables.app_users(spark, tables_dir)
+    reports = []
+    for name, read, by, keep_rows in (
+        ("user_events", tables.user_events, "event_id", True),
+        ("shop_orders", tables.shop_orders, "order_id", True),
+        ("ab_assignments", tables.ab_assignments, "assigned_ts", False),
+        ("ab_conversions", tables.ab_conversions, "converted_ts", False),
+    ):
+        activity = read(spark, tables_dir)
+        write_table(cleaning.without_deleted_accounts(activity, users, by, keep_rows), tables.table_path(out, name))
+        erased = F.col("deleted")
+        found = cleaning.account_rows(activity, users).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_before"),
+            F.coalesce(F.sum(F.when(erased, F.col("rows"))), F.lit(0)).alias("erased_rows"),
+            F.count(F.when(erased, True)).alias("erased_accounts"),
+        )
+        written = read(spark, out).agg(F.count(F.lit(1)).alias("rows_after"))
+        reports.append(
+            with_scalars(found, written).select(
+                F.lit(name).alias("table_name"), "rows_before", "rows_after", "erased_rows", "erased_accounts"
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+ERASE_DELETED_ACCOUNTS_SQL = """
+WITH a AS (
+  SELECT 'user_events' AS table_name, user_id, TRUE AS stays FROM user_events
+  UNION ALL SELECT 'shop_orders', user_id, TRUE FROM shop_orders
+  UNION ALL SELECT 'ab_assignments', user_id, FALSE FROM ab_assignments
+  UNION ALL SELECT 'ab_conversions', user_id, FALSE FROM ab_conversions
+),
+d AS (SELECT *, user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM app_users u WHERE u.user_id = a.user_id) AS gone FROM a)
+SELECT table_name, COUNT(*) AS rows_before, COUNT(*) FILTER (stays OR NOT gone) AS rows_after,
+       COUNT(*) FILTER (gone) AS erased_rows, COUNT(DISTINCT user_id) FILTER (gone) AS erased_accounts
+FROM d GROUP BY table_name
+"""
+
 ORDER_HISTORY_SQL = """
 WITH v AS (SELECT DISTINCT * FROM shop_orders),
 n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at) AS i FROM v),
