@@ -11,7 +11,7 @@ ever putting all of one user's events in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MICROS_PER_SECOND, micros_between, ratio, type_is, utc_hour_start
@@ -28,12 +28,21 @@ def sessionize(events: DataFrame, gap_minutes: float = 30) -> DataFrame:
     ).withColumn("_hour", utc_hour_start("event_ts"))
     with_prev = with_neighbor(once, "user_id", "_hour", _ORDER, ["event_ts"], "prev", "_prev_")
     gap = F.lit(int(gap_minutes * 60 * MICROS_PER_SECOND))
-    starts = with_prev.withColumn(
-        "_new", F.col("_prev_event_ts").isNull() | (micros_between("event_ts", "_prev_event_ts") > gap)
-    ).withColumn("_start_ts", F.when(F.col("_new"), F.col("event_ts")))
+    is_new = F.col("_prev_event_ts").isNull() | (micros_between("event_ts", "_prev_event_ts") > gap)
+    return _with_latest_start(with_prev, F.when(is_new, F.col("event_ts")), "session_start").select(
+        "event_id", "user_id", "event_ts", "event_type", "traffic_source", "session_start"
+    )
+
+
+def _with_latest_start(df: DataFrame, start: Column, out: str) -> DataFrame:
+    """Add ``out`` = the user's latest non-null ``start`` so far; it must grow with the order of events.
+
+    Rows are windowed by user and ``_hour``; the start still open at an hour's beginning comes from a summary.
+    """
+    starts = df.withColumn("_start", start)
     in_hour = Window.partitionBy("user_id", "_hour").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    local = starts.withColumn("_local_start", F.last("_start_ts", ignorenulls=True).over(in_hour))
-    open_at_end = starts.groupBy("user_id", "_hour").agg(F.max("_start_ts").alias("_last_start"))
+    local = starts.withColumn("_local_start", F.last("_start", ignorenulls=True).over(in_hour))
+    open_at_end = starts.groupBy("user_id", "_hour").agg(F.max("_start").alias("_last_start"))
     earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = open_at_end.select(
         F.col("user_id").alias("_u"),
@@ -41,14 +50,34 @@ def sessionize(events: DataFrame, gap_minutes: float = 30) -> DataFrame:
         F.last("_last_start", ignorenulls=True).over(earlier).alias("_carried"),
     )
     joined = local.join(carried, (F.col("user_id") == F.col("_u")) & (F.col("_hour") == F.col("_h")), "left")
-    return joined.select(
-        "event_id",
-        "user_id",
-        "event_ts",
-        "event_type",
-        "traffic_source",
-        F.coalesce("_local_start", "_carried").alias("session_start"),
+    return joined.withColumn(out, F.coalesce("_local_start", "_carried"))
+
+
+def user_carts(
+    events: DataFrame, wait_minutes: float = 60, add: str = "add_to_cart", purchase: str = "purchase"
+) -> DataFrame:
+    """Each cart of known users: its first and last add, number of adds and whether it was ``bought``.
+
+    An add joins the user's open cart if it comes at most ``wait_minutes`` after the cart's last
+    add; a purchase within that time closes the cart as bought. ``events`` has each event once.
+    """
+    wait = F.lit(int(wait_minutes * 60 * MICROS_PER_SECOND))
+    acts = events.where(F.col("user_id").isNotNull() & (type_is(add) | type_is(purchase))).select(
+        "event_id", "user_id", "event_ts", "event_type", utc_hour_start("event_ts").alias("_hour")
     )
+    values = ["event_ts", "event_type"]
+    both = with_neighbor(acts, "user_id", "_hour", _ORDER, values, "prev", "_prev_")
+    both = with_neighbor(both, "user_id", "_hour", _ORDER, values, "next", "_next_")
+    joins = type_is(add, "_prev_event_type") & (micros_between("event_ts", "_prev_event_ts") <= wait)
+    bought = type_is(purchase, "_next_event_type") & (micros_between("_next_event_ts", "event_ts") <= wait)
+    adds = both.where(type_is(add)).withColumn("_bought", F.coalesce(bought, F.lit(False)))
+    started = _with_latest_start(adds, F.when(~F.coalesce(joins, F.lit(False)), F.struct(*_ORDER)), "_cart")
+    return started.groupBy("user_id", "_cart").agg(
+        F.min("event_ts").alias("first_add_ts"),
+        F.max("event_ts").alias("last_add_ts"),
+        F.count(F.lit(1)).alias("adds"),
+        F.bool_or("_bought").alias("bought"),
+    ).drop("_cart")
 
 
 def user_sessions(events: DataFrame, gap_minutes: float = 30, purchase: str = "purchase") -> DataFrame:

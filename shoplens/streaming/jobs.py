@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: event ingest, live daily metrics, hourly counts and sessions.
+"""Structured Streaming jobs: event ingest, live daily metrics, hourly counts, sessions and abandoned carts.
 
 Sources are folders where raw Parquet files land in arrival order; each job
 reads them with the table's fixed schema. Jobs keep Spark's checkpoint, so a
@@ -15,14 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.columns import MICROS_PER_HOUR, status_is, utc_date, utc_hour_start
-from shoplens.operators.cleaning import current_orders, first_deliveries
-from shoplens.operators.sessions import user_sessions
+from shoplens.functions.columns import MICROS_PER_HOUR, micros_between, status_is, type_is, utc_date, utc_hour_start
+from shoplens.operators.cleaning import current_orders, first_deliveries, once_per_event
+from shoplens.operators.sessions import user_carts, user_sessions
 from shoplens.session import shared_dir
 from shoplens.sources.loaders import conform
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
@@ -472,3 +472,88 @@ def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Deliveries that came too late for the sessions."""
     late = _existing(spark, f"{out_dir}/late", USER_EVENTS)
     return spark.createDataFrame([], USER_EVENTS) if late is None else late.select(*USER_EVENTS.fieldNames())
+
+
+_ACTS = T.StructType([USER_EVENTS[c] for c in ("event_id", "user_id", "event_ts", "event_type", "received_ts")])
+_WAITING_ACTS = T.StructType([*_ACTS.fields, T.StructField("batch_id", T.LongType())])
+_SEEN_ACTS = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+)
+_CARTS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("first_add_ts", T.TimestampType()),
+        T.StructField("last_add_ts", T.TimestampType()),
+        T.StructField("adds", T.LongType()),
+    ]
+)
+
+
+def abandoned_carts_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    wait_minutes: float = 60,
+    lateness_minutes: float = 120,
+    checkpoint_dir: str | None = None,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    add: str = "add_to_cart",
+    purchase: str = "purchase",
+) -> StreamingQuery:
+    """Report carts without a purchase to ``out_dir/carts``, each once, as it lapses.
+
+    A cart lapses ``wait_minutes`` after its last add, and is reported when the latest ``received_ts`` is past
+    that by more than ``lateness_minutes``: events arrive in that order, so none that could
+    change the cart can still come in time. Adds and purchases whose first delivery took longer than the lateness go to
+    ``out_dir/late``. Events of carts not yet due wait in ``out_dir/waiting``. Batches
+    write under their own number and read only what earlier ones left, so a repeated batch gives the same rows.
+    """
+    wait, lateness = int(wait_minutes * 60 * 1_000_000), int(lateness_minutes * 60 * 1_000_000)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+
+        def earlier(table: str, schema: T.StructType, which: Column) -> DataFrame:
+            stored = _existing(session, f"{out_dir}/{table}", schema)
+            return session.createDataFrame([], schema) if stored is None else stored.where(which)
+
+        before = earlier("clock", _BOUNDS, F.col("batch_id") < batch_id).agg(F.max("bound")).first()[0]
+        newest = batch.agg(F.max(F.unix_micros("received_ts"))).first()[0]
+        now = max((t for t in (before, newest) if t is not None), default=None)
+        if now is None:
+            return
+        acts = batch.where(F.col("user_id").isNotNull() & (type_is(add) | type_is(purchase)))
+        acts = once_per_event(acts, *_ACTS.fieldNames()).withColumn("day", utc_date("event_ts")).persist()
+        is_late = micros_between("received_ts", "event_ts") > lateness
+        late = acts.where(is_late)
+        seen = earlier("seen", _SEEN_ACTS, (F.col("batch_id") < batch_id) & F.col("day").isin(_values(late, "day")))
+        _log_batch(late.join(seen, ["day", "event_id"], "left_anti").select(*_ACTS.fieldNames()), f"{out_dir}/late", batch_id)
+        _log_batch(acts.select("event_id", "day"), f"{out_dir}/seen", batch_id, ["day"])
+
+        waiting = earlier("waiting", _WAITING_ACTS, F.col("batch_id") == batch_id - 1)
+        known = acts.where(~is_late).drop("day").unionByName(waiting.drop("batch_id"))
+        known = once_per_event(known, *_ACTS.fieldNames()).persist()
+        carts = user_carts(known, wait_minutes, add, purchase).persist()
+        oldest = F.timestamp_micros(F.lit(now - wait - lateness))
+        is_due = F.col("last_add_ts") < oldest
+        _log_batch(carts.where(is_due & ~F.col("bought")).drop("bought"), f"{out_dir}/carts", batch_id)
+        since = carts.where(~is_due).groupBy("user_id").agg(F.min("first_add_ts").alias("_since"))
+        kept = known.join(since, "user_id", "left").where(F.col("event_ts") >= F.least("_since", oldest))
+        _log_batch(kept.select(*_ACTS.fieldNames()), f"{out_dir}/waiting", batch_id)
+        _log_batch(session.createDataFrame([(now,)], "bound long"), f"{out_dir}/clock", batch_id)
+        for stored in (carts, known, acts):
+            stored.unpersist()
+
+    stream = raw_stream(spark, landing_dir, USER_EVENTS, files_per_batch)
+    return _start(stream, handle, _checkpoint_dir(spark, out_dir, checkpoint_dir), available_now, "abandoned_carts")
+
+
+def read_abandoned_carts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Reported carts."""
+    return spark.read.schema(_CARTS).parquet(f"{out_dir}/carts").select(*_CARTS.fieldNames())
+
+
+def read_late_cart_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Adds and purchases that came too late for their cart."""
+    return spark.read.schema(_ACTS).parquet(f"{out_dir}/late").select(*_ACTS.fieldNames())

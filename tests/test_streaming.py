@@ -1,6 +1,7 @@
 """Streaming jobs stopped and resumed from their checkpoint equal the batch answers."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -146,3 +147,54 @@ def test_every_hour_is_counted_in_any_time_zone(spark, scratch, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(tuple(r) for r in counts) == [(start + k * 3_600_000_000, 1) for k in range(72)]
+
+
+def _replayed_carts(rows, wait, lateness):
+    """Abandoned carts found by going through the events one by one; times in seconds."""
+    first = {}
+    for event in sorted(rows, key=lambda r: r[4]):
+        first.setdefault(event[0], event)
+    on_time = [e for e in first.values() if e[4] - e[2] <= lateness and e[1] is not None]
+    clock, carts, opened = max(r[4] for r in rows), [], {}
+    for _, user, ts, kind, _ in sorted(on_time, key=lambda e: (e[2], e[0])):
+        cart = opened.get(user)
+        if cart and ts - cart[2] > wait:
+            cart = opened[user] = None
+        if kind == "purchase" and cart:
+            carts.remove(cart)
+            opened[user] = None
+        elif kind == "add_to_cart" and cart:
+            cart[2:] = [ts, cart[3] + 1]
+        elif kind == "add_to_cart":
+            opened[user] = [user, ts, ts, 1]
+            carts.append(opened[user])
+    late = sorted(e[0] for e in first.values() if e[4] - e[2] > lateness and e[1] is not None and e[3] != "view")
+    return sorted(tuple(c) for c in carts if c[2] + wait + lateness < clock), late
+
+
+def test_abandoned_carts_equal_a_replay(spark, scratch):
+    draw = random.Random(11)
+    rows = []
+    for k in range(900):
+        ts = draw.randint(0, 3000) * 60
+        kind = draw.choice(["add_to_cart", "add_to_cart", "purchase", "view"])
+        user = draw.choice([None, *range(12), 1, 1, 1])
+        took = draw.choice([0, 5, 600, 7200, 7201, 30_000])
+        rows += [(k, user, ts, kind, ts + took)] * draw.choice([1, 1, 2])
+        if draw.random() < 0.2:
+            rows.append((k, user, ts, kind, ts + took + draw.choice([60, 3600, 90_000])))
+    rows.sort(key=lambda r: r[4])
+    at = lambda s: dt.datetime(2025, 3, 1) + dt.timedelta(seconds=s)
+    made = [(k, u, at(t), at(t).date(), kind, None, None, at(r)) for k, u, t, kind, r in rows]
+    size = len(made) // 4 + 1
+    parts = [spark.createDataFrame(made[i : i + size], USER_EVENTS) for i in range(0, len(made), size)]
+    out = f"{scratch}/out"
+    run_two_phases(
+        parts,
+        f"{scratch}/landing",
+        lambda: jobs.abandoned_carts_stream(spark, f"{scratch}/landing/chunk_*", out, files_per_batch=1),
+    )
+    carts, late = _replayed_carts(rows, 3600, 7200)
+    got = sorted(tuple(r) for r in jobs.read_abandoned_carts(spark, out).collect())
+    assert len(carts) > 50 and got == [(u, at(a), at(b), n) for u, a, b, n in carts]
+    assert sorted(r.event_id for r in jobs.read_late_cart_events(spark, out).collect()) == late
