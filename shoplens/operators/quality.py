@@ -1,7 +1,7 @@
 """Defect counts of the raw tables, to check a load before metrics are published.
 
 Each table is scanned by one aggregate for row, key and null counts, plus a
-distinct over whole rows and, where the table refers to users, an anti join
+distinct over hashes of whole rows and, where the table refers to users, an anti join
 against the profile ids. The result is a long table of
 (table_name, check, affected).
 """
@@ -36,7 +36,7 @@ def table_checks(name: str, df: DataFrame, user_ids: DataFrame | None = None, la
         late = micros_between("received_ts", "event_ts") > F.lit(late_after_micros)
         counts.append(F.count(F.when(late, True)).alias("late"))
     parts = [_long(name, df.agg(*counts))]
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    distinct_rows = row_marks(df).distinct().agg(F.count(F.lit(1)).alias("_d"))
     repeated = with_rows(df, distinct_rows)
     parts.append(_long(name, repeated))
     if user_ids is not None:
@@ -48,6 +48,15 @@ def table_checks(name: str, df: DataFrame, user_ids: DataFrame | None = None, la
     return out
 
 
+def row_marks(df: DataFrame) -> DataFrame:
+    """Each row's first column and 128 bits of hashes over all columns, which stand for the row when rows are compared.
+
+    Long texts such as page addresses then stay where they are. Hashes pass over nulls, so where they are is hashed too.
+    """
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    return df.select(df.columns[0], *[F.xxhash64(F.lit(seed), *values).alias(f"_mark_{seed}") for seed in (1, 2)])
+
+
 def with_rows(df: DataFrame, distinct_rows: DataFrame) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("_n"))
     return total.join(distinct_rows, how="cross").select((F.col("_n") - F.col("_d")).alias("repeated_rows"))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import with_scalars
 from shoplens.operators import cleaning, customers, engagement
-from shoplens.session import shared_dir, work_dir
+from shoplens.session import work_dir
 from shoplens.sources import tables
 from shoplens.sources.loaders import conform, read_raw
 from shoplens.sources.schemas import APP_USERS, SHOP_ORDERS, USER_EVENTS
-from shoplens.sources.sinks import read_table_at, write_table
+from shoplens.sources.sinks import read_current_version, read_table_at, write_next_version, write_table
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -55,19 +55,15 @@ def load_events(spark: SparkSession, raw_path: str, out_dir: str, fmt: str = "pa
     return read_table_at(spark, f"{out_dir}/events", USER_EVENTS.fieldNames())
 
 
-def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of order versions into the current-orders table at ``table_path``, in place.
+def upsert_orders(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of order versions into the current orders kept in ``store``; the first batch founds it.
 
-    The merged result is checkpointed to the session's shared checkpoint
-    folder first, which cuts its lineage to the files it replaces; the
-    table is then overwritten from the checkpoint. Reapplying the same batch
-    leaves the table unchanged.
+    The merged table is written beside the stored one and then takes its place, so a stop loses no
+    orders. Reapplying a batch leaves the orders unchanged.
     """
-    shared_dir(spark)
-    stored = read_table_at(spark, table_path, SHOP_ORDERS.fieldNames())
-    merged = cleaning.merge_versions(stored, batch).checkpoint(eager=True)
-    write_table(merged, table_path)
-    return read_table_at(spark, table_path, SHOP_ORDERS.fieldNames())
+    stored = read_current_version(spark, store, SHOP_ORDERS)
+    write_next_version(cleaning.merge_versions(stored, batch), store)
+    return read_current_version(spark, store, SHOP_ORDERS)
 
 
 def run_load_app_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from shoplens.operators.sessions import user_carts, user_sessions
 from shoplens.session import shared_dir
 from shoplens.sources.loaders import conform
 from shoplens.sources.schemas import SHOP_ORDERS, USER_EVENTS
+from shoplens.sources.sinks import stored_table
 
 
 def raw_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -39,15 +39,6 @@ def raw_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, file
     return reader.parquet(landing_dir)
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _log_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch's rows under its number; a repeated batch replaces only its own rows."""
     numbered = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -104,7 +95,7 @@ def ingest_events(
         good, bad = conform(batch, "user_events")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         firsts = first_deliveries(good)
-        stored = _existing(session, events_path, USER_EVENTS)
+        stored = stored_table(session, events_path, USER_EVENTS)
         if stored is not None:
             days = _values(firsts, "event_date")
             seen = stored.where(F.col("event_date").isin(days)).select("event_date", "event_id")
@@ -143,7 +134,7 @@ def daily_active_users_stream(
         session = batch.sparkSession
         pairs = batch.select("user_id", "event_date").distinct()
         days = _values(pairs, "event_date")
-        stored = _existing(session, pairs_path, _PAIRS)
+        stored = stored_table(session, pairs_path, _PAIRS)
         if stored is not None:
             seen = stored.where(F.col("event_date").isin(days)).withColumnsRenamed(
                 {"user_id": "_u", "event_date": "_d"}
@@ -246,7 +237,7 @@ def _write_hours(session: SparkSession, out_dir: str, after_micros: int | None,
     The hourly table is partitioned by UTC day; the days holding newly closed
     hours are rewritten with all of their closed hours, whose counts are final.
     """
-    counted = _existing(session, f"{out_dir}/counted", _SEEN)
+    counted = stored_table(session, f"{out_dir}/counted", _SEEN)
     if counted is None:
         return
     start = F.unix_micros("hour_start")
@@ -297,7 +288,7 @@ def hourly_event_counts_stream(
         ).withColumn("day", utc_date("hour_start"))
         days = _values(firsts, "day")
         for table in ("counted", "dropped"):
-            seen = _existing(session, f"{out_dir}/{table}", _SEEN)
+            seen = stored_table(session, f"{out_dir}/{table}", _SEEN)
             if seen is not None:
                 firsts = firsts.join(
                     seen.where(F.col("day").isin(days)).select("day", "event_id"), ["day", "event_id"], "left_anti"
@@ -325,7 +316,7 @@ def hourly_event_counts_stream(
 def close_open_hours(spark: SparkSession, out_dir: str, lateness_minutes: float = 120) -> None:
     """At the end of the input, write the hours still open (their counts are then final)."""
     lateness = int(lateness_minutes * 60 * 1_000_000)
-    clocks = _existing(spark, f"{out_dir}/clock", _CLOCK)
+    clocks = stored_table(spark, f"{out_dir}/clock", _CLOCK)
     if clocks is None:
         return
     now = clocks.agg(F.max(F.unix_micros("clock"))).first()[0]
@@ -337,7 +328,7 @@ def read_hourly_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_dropped_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    dropped = _existing(spark, f"{out_dir}/dropped", _SEEN)
+    dropped = stored_table(spark, f"{out_dir}/dropped", _SEEN)
     if dropped is None:
         return spark.createDataFrame([], _SEEN)
     return dropped
@@ -379,7 +370,7 @@ def new_users_daily_stream(
         firsts = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
             F.min("event_ts").alias("first_ts"), F.min_by("event_date", "event_ts").alias("first_day")
         )
-        stored = _existing(session, first_path, _FIRST_SEEN)
+        stored = stored_table(session, first_path, _FIRST_SEEN)
         if stored is None:
             stored = session.createDataFrame([], _FIRST_SEEN)
         known = stored.where(F.col("batch_id") < batch_id).groupBy("user_id").agg(
@@ -440,7 +431,7 @@ def sessions_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         known = batch.where(F.col("user_id").isNotNull())
-        bounds = _existing(session, f"{out_dir}/bounds", _BOUNDS)
+        bounds = stored_table(session, f"{out_dir}/bounds", _BOUNDS)
         before = None if bounds is None else bounds.where(F.col("batch_id") < batch_id).agg(F.max("bound")).first()[0]
         newest = known.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         bound = max((b for b in (before, None if newest is None else newest - wait) if b is not None), default=None)
@@ -470,7 +461,7 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Deliveries that came too late for the sessions."""
-    late = _existing(spark, f"{out_dir}/late", USER_EVENTS)
+    late = stored_table(spark, f"{out_dir}/late", USER_EVENTS)
     return spark.createDataFrame([], USER_EVENTS) if late is None else late.select(*USER_EVENTS.fieldNames())
 
 
@@ -515,7 +506,7 @@ def abandoned_carts_stream(
         session = batch.sparkSession
 
         def earlier(table: str, schema: T.StructType, which: Column) -> DataFrame:
-            stored = _existing(session, f"{out_dir}/{table}", schema)
+            stored = stored_table(session, f"{out_dir}/{table}", schema)
             return session.createDataFrame([], schema) if stored is None else stored.where(which)
 
         before = earlier("clock", _BOUNDS, F.col("batch_id") < batch_id).agg(F.max("bound")).first()[0]

@@ -1,10 +1,17 @@
 """Schema checks, quarantine and rerun stability of the loading jobs."""
 
+import datetime as dt
 import json
 import os
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import publish
 from shoplens.sources.loaders import conform, read_raw
+from shoplens.sources.schemas import SHOP_ORDERS
+from shoplens.sources.sinks import read_current_version
 
 
 def test_text_rows_failing_the_schema_are_quarantined(spark, scratch):
@@ -61,3 +68,22 @@ def test_kpi_rerun_removes_a_day_that_became_empty(spark, data_root, scratch):
         frame.where(frame[day] != gone).write.parquet(f"{scratch}/tables/{table}.parquet")
     after = publish.run_daily_kpi_table(spark, f"{scratch}/tables", f"{scratch}/out", [str(gone)])
     assert {r.day: r for r in after.collect()} == {d: r for d, r in before.items() if d != gone}
+
+
+def test_a_stopped_merge_keeps_the_stored_orders(spark, scratch, monkeypatch):
+    day, ts = dt.date(2025, 1, 5), dt.datetime(2025, 1, 5, 12)
+    order = lambda key, status, hours: (key, 1, day, Decimal("9.50"), status, ts + dt.timedelta(hours=hours))
+    frame = lambda *rows: spark.createDataFrame(rows, SHOP_ORDERS)
+    read = lambda df: sorted(tuple(r) for r in df.collect())
+    store, old = f"{scratch}/orders", [order(1, "pending", 0), order(2, "shipped", 0)]
+    assert read(publish.upsert_orders(spark, store, frame(*old))) == old
+
+    fails = F.udf(lambda s: 1 // 0, "string")
+    with pytest.raises(Exception):
+        publish.upsert_orders(spark, store, frame(order(1, "completed", 1)).withColumn("status", fails("status")))
+    assert read(read_current_version(spark, store, SHOP_ORDERS)) == old
+
+    batch = frame(order(1, "completed", 1), order(2, "pending", -1), order(3, "pending", 0))
+    new = [order(1, "completed", 1), order(2, "shipped", 0), order(3, "pending", 0)]
+    assert read(publish.upsert_orders(spark, store, batch)) == new
+    assert read(publish.upsert_orders(spark, store, batch)) == new
