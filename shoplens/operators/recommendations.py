@@ -1,16 +1,27 @@
-"""Products that the same users view, for 'also viewed' lists."""
+"""Products that the same users view, for 'also viewed' lists, and products that a user may like next."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import type_is
+from shoplens.functions.ranking import strictly_below_map
+from shoplens.session import shared_dir
 
 #: Products of one user that are paired with all their others in one task.
 SLICE = 200
 
 
+def _product_views(events: DataFrame, viewed: str) -> DataFrame:
+    page = F.substring_index(F.substring_index("page_url", "?", 1), "#", 1)
+    known = type_is(viewed) & F.col("user_id").isNotNull() & F.col("page_url").isNotNull()
+    return events.where(known).select("user_id", page.alias("product"))
+
+
 def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product") -> DataFrame:
     """For each product page, the ``k`` others with the most shared viewers; ties go by name.
 
@@ -19,10 +30,8 @@ def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product
     and task is shuffled. Users with very many products are cut into slices that
     grow in number with them: each slice meets all the user's products in a task of its own.
     """
-    page = F.substring_index(F.substring_index("page_url", "?", 1), "#", 1)
     views = (
-        events.where(type_is(viewed) & F.col("user_id").isNotNull() & F.col("page_url").isNotNull())
-        .select("user_id", page.alias("product"))
+        _product_views(events, viewed)
         .distinct()
         .withColumn("_slices", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / SLICE))
     )
@@ -46,6 +55,53 @@ def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product
     return both.withColumn("related_rank", F.row_number().over(order)).where(F.col("related_rank") <= k)
 
 
+def unseen_product_suggestions(
+    events: DataFrame, k: int = 5, viewed: str = "view_product", factors: int = 8, rounds: int = 8, seed: int = 7
+) -> DataFrame:
+    """For each user with views, the ``k`` products they haven't viewed that the views of all users speak for most.
+
+    Users and products get vectors whose products fit who viewed what (matrix factorisation of
+    implicit feedback), repeated views weighing more. A user with many views needs a longer ranking to find
+    ``k`` unseen products in, so users are ranked in groups by their number of views, each four times the one
+    before. Users who have seen all products get none.
+    """
+    shared_dir(events.sparkSession)
+    views = _product_views(events, viewed).groupBy("user_id", "product").agg(F.log1p(F.count(F.lit(1))).alias("weight"))
+    views = views.withColumn("_key", F.xxhash64("product")).checkpoint()
+    # The model wants small whole numbers: each user's and product's place among the sorted ones.
+    users = strictly_below_map(views.groupBy("user_id").agg(F.count(F.lit(1)).alias("seen")), "user_id", "user")
+    products = views.select("_key", "product").distinct()
+    products = products.join(strictly_below_map(products, "_key", "item"), "_key").select("product", F.col("item").cast("int"))
+    numbered = (
+        views.join(users.select("user_id", F.col("user").cast("int")), "user_id")
+        .join(products, "product")
+        .select("user_id", "user", "product", "item", "weight")
+        .checkpoint()
+    )
+    if numbered.isEmpty():
+        return events.sparkSession.createDataFrame([], "user_id long, product string, suggestion_rank int, score double")
+    model = ALS(
+        rank=factors, maxIter=rounds, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed,
+        userCol="user", itemCol="item", ratingCol="weight",
+    ).fit(numbered)
+    seen = numbered.groupBy("user_id", "user").agg(F.count(F.lit(1)).alias("seen")).checkpoint()
+    most, bound, groups = seen.agg(F.max("seen")).first()[0], 0, []
+    while bound < most:
+        low, bound = bound, max(4 * bound, 16)
+        group = seen.where((F.col("seen") > low) & (F.col("seen") <= bound))
+        ranked = model.recommendForUserSubset(group, min(bound, most) + k)
+        groups.append(ranked.select("user", F.explode("recommendations").alias("r")).select("user", "r.item", "r.rating"))
+    unseen = reduce(DataFrame.unionByName, groups).join(numbered.select("user", "item"), ["user", "item"], "left_anti")
+    best = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    return (
+        unseen.withColumn("suggestion_rank", F.row_number().over(best))
+        .where(F.col("suggestion_rank") <= k)
+        .join(seen.select("user", "user_id"), "user")
+        .join(numbered.select("item", "product").distinct(), "item")
+        .select("user_id", "product", "suggestion_rank", F.col("rating").cast("double").alias("score"))
+    )
+
+
 RELATED_PRODUCTS_SQL = """
 WITH v AS (
   SELECT DISTINCT user_id, regexp_extract(page_url, '^[^?#]*') AS product

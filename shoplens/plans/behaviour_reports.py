@@ -55,6 +55,10 @@ def run_related_products(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return recommendations.related_products(tables.user_events(spark, tables_dir), k)
 
 
+def run_unseen_product_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return recommendations.unseen_product_suggestions(tables.user_events(spark, tables_dir), k)
+
+
 def run_bootstrap_ab_intervals(spark: SparkSession, tables_dir: str, control: str = "control") -> DataFrame:
     return experiments.bootstrap_ab_intervals(
         tables.ab_assignments(spark, tables_dir), tables.ab_conversions(spark, tables_dir), control
