@@ -2,9 +2,10 @@
 
     python -m shoplens list
     python -m shoplens daily_gmv /data/shop [--out /data/reports/daily_gmv] [--master local[8]]
+    python -m shoplens users_in_country /data/shop --set country=DE
 
-Without ``--out`` the first rows are printed; with it the result is written
-as Parquet, replacing what is there.
+Without ``--out`` the first rows in order of the columns are printed; with it the result is written
+as Parquet, replacing what is there. ``--set`` gives a report's parameters other values than the usual ones.
 """
 
 from __future__ import annotations
@@ -15,11 +16,15 @@ import inspect
 from shoplens.operators import (
     approx,
     attribution,
+    audiences,
+    breaks,
     customers,
     engagement,
     experiments,
+    journeys,
     lifecycle,
     models,
+    paths,
     quality,
     recommendations,
     revenue,
@@ -50,8 +55,8 @@ MODULES = (
 
 
 OPERATORS = (
-    approx, attribution, customers, engagement, experiments, lifecycle, models, quality, recommendations,
-    revenue, segments, sequences, sessions,
+    approx, attribution, audiences, breaks, customers, engagement, experiments, journeys, lifecycle, models, paths,
+    quality, recommendations, revenue, segments, sequences, sessions,
 )
 
 
@@ -76,11 +81,25 @@ def reports() -> dict:
     return found
 
 
+def parameters(fn, settings: list[str]) -> dict:
+    """``name=value`` settings as arguments of a report; a parameter that is usually a number takes a number."""
+    usual = {n: p.default for n, p in inspect.signature(fn).parameters.items() if p.default is not inspect.Parameter.empty}
+    values = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in usual or not isinstance(usual[name], (int, float, str, type(None))):
+            raise ValueError(f"can't set {name!r}; this report takes {', '.join(sorted(usual)) or 'no parameters'}")
+        is_number = isinstance(usual[name], (int, float))
+        values[name] = text if not is_number else int(text) if text.lstrip("-").isdigit() else float(text)
+    return values
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shoplens", description="Run a shoplens report over a tables folder.")
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter of the report")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
@@ -91,12 +110,16 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.report not in available or not args.tables_dir:
         parser.error(f"unknown report {args.report!r} or missing tables_dir; try 'list'")
+    try:
+        settings = parameters(available[args.report], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(args.master)
-    result = available[args.report](spark, args.tables_dir)
+    result = available[args.report](spark, args.tables_dir, **settings)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(args.rows, truncate=False)
+        result.orderBy(*result.columns).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":
