@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, sqrt
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -12,8 +13,8 @@ from shoplens.functions.columns import type_is
 from shoplens.functions.ranking import strictly_below_map
 from shoplens.session import shared_dir
 
-#: Products of one user that are paired with all their others in one task.
-SLICE = 200
+#: Groups of products for the square root of the number of tasks: 3 give each task some 5 pairs of groups, which evens out their work.
+GROUPS_PER_ROOT = 3
 
 
 def _product_views(events: DataFrame, viewed: str) -> DataFrame:
@@ -26,33 +27,45 @@ def related_products(events: DataFrame, k: int = 10, viewed: str = "view_product
     """For each product page, the ``k`` others with the most shared viewers; ties go by name.
 
     A product is its page's address without query and fragment. Views are reduced to one
-    row per user and product, and pairs are counted where they arise, so only one row per pair
-    and task is shuffled. Users with very many products are cut into slices that
-    grow in number with them: each slice meets all the user's products in a task of its own.
+    row per user and product, with products numbered in order of their names. Products are dealt into groups, and
+    each user's products of any two groups meet in the task that counts all pairs between these two.
+    So each pair is counted in one place, however many users share it, and users with very many products are spread over tasks.
     """
-    views = (
-        _product_views(events, viewed)
-        .distinct()
-        .withColumn("_slices", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / SLICE))
-    )
+    spark = events.sparkSession
+    shared_dir(spark)
+    views = _product_views(events, viewed)
+    # Stored, as a second run of the sort could number products otherwise.
+    products = views.select("product").distinct().sort("product").withColumn("item", F.monotonically_increasing_id()).checkpoint()
     # Adaptive execution would gather these small inputs into few tasks, though the pairs they make are many.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = views.select("user_id", "product", F.pmod(F.xxhash64("product"), "_slices").alias("_slice"))
-    others = views.select(
-        "user_id", F.col("product").alias("related_product"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = ceil(GROUPS_PER_ROOT * sqrt(tasks))
+    lists = (
+        views.distinct()
+        .join(products, "product")
+        .select("user_id", "item", F.pmod(F.xxhash64("item"), F.lit(groups)).cast("int").alias("group"))
+        .repartition("user_id")
+        .groupBy("user_id", "group")
+        .agg(F.collect_list("item").alias("items"))
     )
+    others = lists.select("user_id", F.col("group").alias("other_group"), F.col("items").alias("other_items"))
     pairs = (
-        one.repartition(tasks, "user_id", "_slice")
-        .join(others.repartition(tasks, "user_id", "_slice"), ["user_id", "_slice"])
-        .where(F.col("product") < F.col("related_product"))
-        .groupBy("product", "related_product")
+        lists.join(others, "user_id")
+        .where((F.col("group") < F.col("other_group")) | (F.col("group") == F.col("other_group")) & (F.size("items") > 1))
+        .repartition(tasks, "group", "other_group")
+        .select("group", "other_group", "other_items", F.explode("items").alias("item"))
+        .select("group", "other_group", "item", F.explode("other_items").alias("other"))
+        .where((F.col("group") < F.col("other_group")) | (F.col("item") < F.col("other")))
+        .groupBy("group", "other_group", "item", "other")
         .agg(F.count(F.lit(1)).alias("shared_users"))
     )
-    both = pairs.selectExpr(
-        "stack(2, product, related_product, related_product, product) AS (product, related_product)", "shared_users"
+    both = pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared_users")
+    order = Window.partitionBy("item").orderBy(F.desc("shared_users"), "other")
+    best = both.withColumn("related_rank", F.row_number().over(order)).where(F.col("related_rank") <= k)
+    return (
+        best.join(products, "item")
+        .join(products.select(F.col("item").alias("other"), F.col("product").alias("related_product")), "other")
+        .select("product", "related_product", "shared_users", "related_rank")
     )
-    order = Window.partitionBy("product").orderBy(F.desc("shared_users"), "related_product")
-    return both.withColumn("related_rank", F.row_number().over(order)).where(F.col("related_rank") <= k)
 
 
 def unseen_product_suggestions(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.spreading import PARTS, busy_keys, spread_join, with_slices
-from shoplens.operators import engagement, sequences
+from shoplens.operators import engagement, recommendations, sequences
 from shoplens.plans import lifecycle_reports, metric_reports, segment_reports, sequence_reports
 from shoplens.sources import tables
 
@@ -117,3 +117,28 @@ def test_a_busy_day_is_cut_into_slices_in_order(spark, user, monkeypatch):
     for operator, step, column in ((sequences.event_gaps, -2, "last_event_type"), (sequences.next_event, 2, "next_event_type")):
         found = operator(events).where(F.col("user_id").eqNullSafe(F.lit(user))).select("event_id", column).collect()
         assert {r[0]: r[1] for r in found} == {k: f"t{(k + step) % 1000}" if 0 <= k + step < 20_000 else None for k in range(0, 20_000, 2)}
+
+
+def shuffled_rows(node):
+    """Rows written by each shuffle of a plan that has run without adaptive execution."""
+    written = node.metrics().get("shuffleRecordsWritten")
+    below = [n for i in range(node.children().size()) for n in shuffled_rows(node.children().apply(i))]
+    return below + ([written.get().value()] if written.isDefined() else [])
+
+
+def test_pairs_of_products_are_counted_where_they_arise(spark):
+    users, products = 16, 200
+    events = spark.range(users * products).selectExpr(
+        f"id % {users} AS user_id", "'view_product' AS event_type", f"format_string('/p/%03d?from=mail', id div {users}) AS page_url"
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        related = recommendations.related_products(events)
+        rows = related.collect()
+        shuffled = shuffled_rows(related._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    names = [f"/p/{i:03d}" for i in range(products)]
+    expected = {(a, b, users, rank) for a in names for rank, b in enumerate([n for n in names[:11] if n != a][:10], 1)}
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+    assert users * products <= max(shuffled) < products * (products - 1) // 2, shuffled
